@@ -24,7 +24,7 @@ def first_written_date(html: Column) -> Column:
     year = F.regexp_extract(html, WRITTEN_DATE, 3)
     text = F.concat_ws(" ", day, month, year)
     return F.when(F.coalesce(html, F.lit("")).rlike(WRITTEN_DATE),
-                  F.try_to_date(text, F.lit("d MMMM yyyy")))
+                  F.try_to_date(text, "d MMMM yyyy"))
 
 
 def name_stamp(file_name: Column) -> Column:
