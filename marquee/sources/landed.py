@@ -144,6 +144,22 @@ def batches(files: DataFrame, keep_doc: bool = False) -> DataFrame:
     )
 
 
+def batch_count(doc: Column) -> Column:
+    """Number of batches in a parsed body, by the same shape rules as ``batches``: object
+    elements of a top-level array or of ``results``, else 1 for any other object."""
+    def objects(arr: Column) -> Column:
+        return F.size(F.filter(F.coalesce(arr, F.array().cast("array<variant>")), lambda x: vis_object(x)))
+    arr = vget(doc, "$", "array<variant>")
+    is_obj = vis_object(doc)
+    return (
+        F.when(arr.isNotNull(), objects(arr))
+        .when(is_obj & vhas(doc, "results"), objects(vget(doc, "$.results", "array<variant>")))
+        .when(is_obj, F.lit(1))
+        .otherwise(F.lit(0))
+        .cast("bigint")
+    )
+
+
 def record_count(payload: Column) -> Column:
     """The router's record count of a payload: array length; an object's ``data`` length
     (1 when not an array); an object's ``changes`` length; otherwise 1."""
