@@ -112,11 +112,16 @@ def service_coverage(lookup: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def unlisted_service_changes(history: DataFrame, lookup: DataFrame) -> DataFrame:
-    """History entries naming a service the lookup does not list for that country."""
-    pairs = lookup.select(norm("country_code").alias("_c"), norm("service_id").alias("_s")).distinct()
-    h = history.withColumn("_c", norm("country")).withColumn("_s", norm("service"))
+    """Per (country, service) that the lookup does not list for that country: the history
+    entries naming it and their distinct titles. Entries with service 'unknown' are left
+    out; country and service compare lower-cased and trimmed."""
+    pairs = lookup.select(norm("country_code").alias("country"), norm("service_id").alias("service")).distinct()
+    h = history.select(norm("country").alias("country"), norm("service").alias("service"), "imdb_id") \
+        .filter(F.col("service") != "unknown")
     # The lookup is a fixed table of a few hundred pairs; broadcast after the size check.
-    return h.join(bounded_broadcast(pairs), ["_c", "_s"], "left_anti").drop("_c", "_s")
+    unlisted = h.join(bounded_broadcast(pairs), ["country", "service"], "left_anti")
+    return unlisted.groupBy("country", "service").agg(
+        F.count("*").alias("entries"), F.count_distinct("imdb_id").alias("titles"))
 
 
 def country_payload_services(batches: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def ranking_field_map(records: DataFrame) -> DataFrame:
         "budget",
         "box_office",
         F.col("seasons").alias("max_seasons"),
-        ~((imdb.isNull() | (imdb == "")) & F.col("tmdb_id").isNull()).alias("kept"),
+        (~((imdb.isNull() | (imdb == "")) & F.col("tmdb_id").isNull())).alias("kept"),
     )
 
 

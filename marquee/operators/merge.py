@@ -395,15 +395,16 @@ def update_digest(result: MergeResult, n: int = 25) -> DataFrame:
         "source", "item_key", "row_pos", "title", "changes",
         F.substring(F.col("premiere"), 1, 4).alias("year"),
         F.array_join(F.slice(F.col("genre_list"), 1, 3), ", ").alias("genres"),
-        F.when(F.length(ov) > 200, F.concat(F.substring(ov, 1, 200), F.lit("..."))).otherwise(ov).alias("overview"),
+        F.when(is_empty("overview"), F.lit(None).cast("string"))
+        .when(F.length(ov) > 200, F.concat(F.substring(ov, 1, 200), F.lit("..."))).otherwise(ov).alias("overview"),
         "priority", "file_name", "batch_pos", "item_pos",
     )
     top = digest.orderBy(F.col("priority").asc(), F.col("file_name").desc(), F.col("batch_pos").asc(),
                          F.col("item_pos").asc()).limit(n)
     w = Window.orderBy(F.col("priority").asc(), F.col("file_name").desc(), F.col("batch_pos").asc(),
                        F.col("item_pos").asc())
-    return top.withColumn("position", F.row_number().over(w)).select(
-        "position", "source", "item_key", "row_pos", "title", "changes", "year", "genres", "overview")
+    return top.withColumn("digest_pos", F.row_number().over(w).cast("int")).select(
+        "digest_pos", "source", "item_key", "title", "changes", "year", "genres", "overview")
 
 
 def key_owner_table(catalog: DataFrame) -> DataFrame:

@@ -80,6 +80,10 @@ def upsert_titles(catalog: DataFrame, records: DataFrame) -> UpsertResult:
     return UpsertResult(catalog=out.drop("_updated"), counts=counts)
 
 
+VIEWERSHIP_COLUMNS = ["file_id", "batch_pos", "record_pos", "imdb_id", "tmdb_id", "title", "views", "hours_viewed",
+                      "points", "ranking", "collection_date"]
+
+
 def viewership_records(classified: DataFrame) -> DataFrame:
     """Ranking-feed viewership records of batches classed viewership_data, with the
     collection day taken from the file name."""
@@ -90,9 +94,10 @@ def viewership_records(classified: DataFrame) -> DataFrame:
     e = F.when(fx.vis_object(inner), inner).otherwise(F.col("item"))
     ents = items.withColumn("e", e).filter(fx.vis_object("e"))
     v = F.col("e")
-    day = F.to_date(F.substring(name_stamp(F.col("file_name")), 1, 8), "yyyyMMdd")
+    day = F.date_format(F.try_to_date(F.substring(name_stamp(F.col("file_name")), 1, 8), "yyyyMMdd"),
+                        "yyyy-MM-dd")
     return ents.select(
-        "file_id", "batch_pos", "item_pos", F.lower("source").alias("source"),
+        "file_id", "batch_pos", F.col("item_pos").alias("record_pos"), F.lower("source").alias("source"),
         F.coalesce(fx.vget(v, "$.imdb_id", "string"), fx._imdb_from_feed(F.variant_get(v, "$.imdbId", "variant")))
         .alias("imdb_id"),
         F.coalesce(fx.vget(v, "$.tmdb_id", "bigint"), fx.vget(v, "$.tmdbId", "bigint")).alias("tmdb_id"),
@@ -100,7 +105,7 @@ def viewership_records(classified: DataFrame) -> DataFrame:
         fx.vget(v, "$.views", "bigint").alias("views"),
         fx.vget(v, "$.hours_viewed", "double").alias("hours_viewed"),
         fx.vget(v, "$.points", "double").alias("points"),
-        F.coalesce(fx.vget(v, "$.ranking", "int"), fx.vget(v, "$.rank", "int")).alias("ranking"),
+        fx.vget(v, "$.rank", "int").alias("ranking"),
         day.alias("collection_date"),
     )
 

@@ -41,19 +41,30 @@ def dedupe(views: DataFrame) -> DataFrame:
     return g.withColumn("fingerprint", fp)
 
 
-def validate(views: DataFrame) -> DataFrame:
-    """Every fact with the names of the declared rules it fails: a catalog id of the form
-    'tt' plus at least seven digits (optionally a season suffix), present non-negative
-    integer views, a two-letter country and a week end."""
+def imdb_key(c: str = "fc_uid"):
+    """The catalog id up to its first '_' (a season row's title id)."""
+    return F.substring_index(F.col(c), "_", 1)
+
+
+def validate(views: DataFrame, catalog_ids: DataFrame) -> DataFrame:
+    """Every fact with the names of the declared rules it fails, in rule order:
+
+    * ``imdb_id`` -- the id before any '_' is 'tt' plus at least seven digits;
+    * ``views``   -- views are present and not negative;
+    * ``title``   -- the catalog holds the fc_uid.
+
+    ``catalog_ids`` holds the catalog's fc_uid values; the facts are joined to its
+    distinct ids with hot ids split off, since one title can hold a third of the facts.
+    """
+    ids = catalog_ids.select("fc_uid").distinct().withColumn("_known", F.lit(True))
+    joined = split_hot_join(views, ids, "fc_uid", "left")
     rules = [
-        ("fc_uid_format", F.coalesce(F.col("fc_uid").rlike(r"^tt[0-9]{7,}(_s[0-9]+)?$"), F.lit(False))),
-        ("views_present", F.col("views").isNotNull()),
-        ("views_non_negative", F.coalesce(F.col("views") >= 0, F.lit(True))),
-        ("country_code", F.coalesce(country_key().rlike(r"^[a-z]{2}$"), F.lit(False))),
-        ("period_end_present", F.col("period_end").isNotNull()),
+        ("imdb_id", F.coalesce(imdb_key().rlike(r"^tt[0-9]{7,}$"), F.lit(False))),
+        ("views", F.coalesce(F.col("views") >= 0, F.lit(False))),
+        ("title", F.col("_known").isNotNull()),
     ]
     failed = F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in rules]))
-    return views.withColumn("failed_rules", failed).withColumn("valid", F.size("failed_rules") == 0)
+    return joined.withColumn("failed", failed).withColumn("valid", F.size("failed") == 0).drop("_known")
 
 
 def premiere_per_title(catalog: DataFrame) -> DataFrame:
@@ -119,17 +130,26 @@ def approx_view_quantiles(views: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def weekly_platform_views(views: DataFrame) -> DataFrame:
-    """Counted views, fact rows and distinct titles per platform and week."""
+    """Counted views, distinct titles and viewing hours per platform and week."""
     v = counted_views(views)
     return v.groupBy("platform", "period_end").agg(
-        F.sum("views").alias("views"), F.count("*").alias("rows"), F.count_distinct("fc_uid").alias("titles"))
+        F.sum("views").alias("total_views"), F.count_distinct("fc_uid").alias("titles"),
+        F.sum("hours_viewed").alias("hours"))
 
 
 def views_by_title_country(views: DataFrame) -> DataFrame:
-    """Counted views and fact rows per title and normalised country."""
+    """Counted views, fact rows, distinct platforms and the latest week per title and
+    normalised country."""
     v = counted_views(views)
     return v.groupBy("fc_uid", country_key().alias("country")).agg(
-        F.sum("views").alias("total_views"), F.count("*").alias("rows"))
+        F.sum("views").alias("total_views"), F.count("*").alias("rows"),
+        F.count_distinct("platform").alias("platforms"), F.max("period_end").alias("last_period"))
+
+
+def stored_facts(views: DataFrame) -> DataFrame:
+    """Facts as the fact store keeps them: present views, normalised country."""
+    return views.filter(F.col("views").isNotNull()).select(
+        "fc_uid", country_key().alias("country"), "platform", "period_end", "views")
 
 
 def title_views_vs_ranking(views: DataFrame, ranking_records: DataFrame) -> DataFrame:

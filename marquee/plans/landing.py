@@ -85,9 +85,13 @@ def ranking_entries(spark: SparkSession, base: str) -> DataFrame:
         "points", "rank")
 
 
-def ranking_field_map(spark: SparkSession, base: str) -> DataFrame:
-    """FlixPatrol title records under catalog names, flagging those with neither id."""
-    return fx.ranking_field_map(fx.ranking_title_records(_batches(spark, base)))
+def ranking_field_map(spark: SparkSession, base: str, report_skipped: bool = True) -> DataFrame:
+    """FlixPatrol title records under catalog names, flagging those with neither id; the
+    skipped records are written apart for the run report."""
+    mapped = fx.ranking_field_map(fx.ranking_title_records(_batches(spark, base)))
+    if report_skipped:
+        mapped.filter(~F.col("kept")).write.mode("errorifexists").parquet(run_folder(spark, "ranking_skipped"))
+    return mapped
 
 
 def platform_catalog_titles(spark: SparkSession, base: str) -> DataFrame:

@@ -42,15 +42,20 @@ def resolution_summary(spark: SparkSession, base: str) -> DataFrame:
     return rl.summary(_resolved(spark, base))
 
 
-def apply_release_dates(spark: SparkSession, base: str, today: str = TODAY, dry_run: bool = False) -> DataFrame:
+APPLIED_COLUMNS = ["row_pos", "fc_uid", "status", "premiere_date", "premiere_date_confirmed"]
+
+
+def apply_release_dates(spark: SparkSession, base: str, today: str = TODAY, dry_run: bool = False,
+                        columns: list[str] | None = APPLIED_COLUMNS) -> DataFrame:
     """The catalog with resolved dates written in and confirmed; the audit and the new
-    snapshot are written unless it is a dry run."""
+    snapshot are written unless it is a dry run. Returns the release columns of every
+    catalog row (``columns=None`` returns all)."""
     catalog = read_table(spark, base, "title_master")
     updated, audit = rl.apply(catalog, _resolved(spark, base), today, AS_OF, dry_run)
-    if dry_run:
-        return updated
-    folder = run_folder(spark, "release_dates")
-    audit.write.mode("errorifexists").parquet(f"{folder}/audit")
-    written = publish_snapshot(updated, catalog.schema, f"{folder}/catalog",
-                               source_path=f"{base}/title_master.parquet")
-    return spark.read.parquet(written)
+    if not dry_run:
+        folder = run_folder(spark, "release_dates")
+        audit.write.mode("errorifexists").parquet(f"{folder}/audit")
+        written = publish_snapshot(updated, catalog.schema, f"{folder}/catalog",
+                                   source_path=f"{base}/title_master.parquet")
+        updated = spark.read.parquet(written)
+    return updated.select(*columns) if columns else updated

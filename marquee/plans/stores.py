@@ -25,20 +25,25 @@ def _classified(spark: SparkSession, base: str) -> DataFrame:
     return rt.route(rt.classify(landed.batches(read_table(spark, base, "landed_files"))))
 
 
-def title_upsert(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+UPSERT_REPORT_COLUMNS = ["row_pos", "tmdb_id", "title", "tmdb_popularity", "tmdb_score", "tmdb_vote_count",
+                         "is_new"]
+
+
+def title_upsert(spark: SparkSession, base: str, write: bool = True,
+                 columns: list[str] | None = UPSERT_REPORT_COLUMNS) -> DataFrame:
     """The catalog after upserting title-metadata records: unknown titles appended, three
-    score columns of known titles updated; written as a new snapshot."""
+    score columns of known titles updated; written as a new snapshot with the real new and
+    updated counts beside it. Returns every row in ``columns`` (all with ``None``)."""
     catalog = read_table(spark, base, "title_master")
     result = st.upsert_titles(catalog, st.title_records(_classified(spark, base)))
-    if not write:
-        return result.catalog
-    folder = run_folder(spark, "title_upsert")
-    result.counts.write.mode("errorifexists").parquet(f"{folder}/counts")
-    # The snapshot keeps the catalog schema; the new-row flag is written beside it.
-    publish_snapshot(result.catalog.drop("is_new"), catalog.schema, f"{folder}/catalog",
-                     source_path=f"{base}/title_master.parquet")
     out = result.catalog
-    return out
+    if write:
+        folder = run_folder(spark, "title_upsert")
+        result.counts.write.mode("errorifexists").parquet(f"{folder}/counts")
+        # The snapshot keeps the catalog schema; the new-row flag stays in the result.
+        publish_snapshot(out.drop("is_new"), catalog.schema, f"{folder}/catalog",
+                         source_path=f"{base}/title_master.parquet")
+    return out.select(*columns) if columns else out
 
 
 def viewership_append(spark: SparkSession, base: str, store: str | None = None,
@@ -48,7 +53,8 @@ def viewership_append(spark: SparkSession, base: str, store: str | None = None,
     store = store or run_folder(spark, "views_store")
     recs = st.viewership_records(_classified(spark, base))
     sinks.append_partitioned(recs, store, ["source", "collection_date"], batch_id=batch_id)
-    return spark.read.parquet(store)
+    return spark.read.parquet(store).filter(F.col("batch_id") == batch_id).select(
+        *st.VIEWERSHIP_COLUMNS[:-1], F.col("collection_date").cast("date").cast("string").alias("collection_date"))
 
 
 def signal_log_append(spark: SparkSession, base: str, store: str | None = None, as_of: str = AS_OF,

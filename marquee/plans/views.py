@@ -20,10 +20,16 @@ def dedupe_view_facts(spark: SparkSession, base: str) -> DataFrame:
     return vw.dedupe(_views(spark, base))
 
 
-def validate_view_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Every view fact with the declared rules it fails; valid and rejected rows can be
-    written apart by filtering on ``valid``."""
-    return vw.validate(_views(spark, base))
+def validate_view_facts(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """Every view fact with the declared rules it fails; valid rows and rejects are written
+    apart under one run folder (``valid`` and ``rejected``)."""
+    facts = _views(spark, base, ["fc_uid", "country", "platform", "period_end", "views"])
+    checked = vw.validate(facts, read_table(spark, base, "title_master", ["fc_uid"]))
+    if not write:
+        return checked
+    root = run_folder(spark, "view_fact_checks")
+    checked.write.partitionBy("valid").mode("errorifexists").parquet(root)
+    return spark.read.parquet(root).withColumn("valid", F.col("valid").cast("boolean")).select(*checked.columns)
 
 
 def prepremiere_view_rejects(spark: SparkSession, base: str, write_accepted: bool = True) -> DataFrame:
@@ -61,12 +67,13 @@ def approx_view_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_platform_views(spark: SparkSession, base: str) -> DataFrame:
     """Views, fact rows and distinct titles per platform and week."""
-    return vw.weekly_platform_views(_views(spark, base, ["platform", "period_end", "fc_uid", "views"]))
+    return vw.weekly_platform_views(
+        _views(spark, base, ["platform", "period_end", "fc_uid", "views", "hours_viewed"]))
 
 
 def views_by_title_country(spark: SparkSession, base: str) -> DataFrame:
     """Total views per title and country over the whole fact table."""
-    return vw.views_by_title_country(_views(spark, base, ["fc_uid", "country", "views"]))
+    return vw.views_by_title_country(_views(spark, base, ["fc_uid", "country", "platform", "period_end", "views"]))
 
 
 def title_views_vs_ranking(spark: SparkSession, base: str) -> DataFrame:
@@ -78,9 +85,10 @@ def title_views_vs_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 def view_facts_append(spark: SparkSession, base: str, store: str | None = None,
                       batch_id: str = "view_facts") -> DataFrame:
-    """Append the view facts to a fact store partitioned by week end, keyed by title,
-    country and platform. An append tagged with an already stored ``batch_id`` is skipped,
-    so a replay adds nothing. Returns the store's rows."""
+    """Append the view facts with present views to a fact store partitioned by week end,
+    keyed by title, country and platform. An append tagged with an already stored
+    ``batch_id`` is skipped, so a replay adds nothing. Returns the rows stored per week."""
     store = store or run_folder(spark, "view_fact_store")
-    sinks.append_partitioned(_views(spark, base), store, ["period_end"], batch_id=batch_id)
-    return spark.read.parquet(store).select(*vw.VIEW_COLUMNS)
+    sinks.append_partitioned(vw.stored_facts(_views(spark, base)), store, ["period_end"], batch_id=batch_id)
+    return spark.read.parquet(store).groupBy(F.col("period_end").cast("date").alias("period_end")) \
+        .agg(F.count("*").alias("rows"))
