@@ -14,7 +14,7 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def build_session(app: str = "marquee", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Return a session configured for the catalog jobs.
 
     Adaptive execution stays on so shuffle partition counts and skewed joins are re-planned
@@ -34,6 +34,8 @@ def build_session(app: str = "marquee", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -48,8 +50,8 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="marquee-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
