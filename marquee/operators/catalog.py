@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.cleaning import imdb_lenient, imdb_strict, is_empty, nullify_empty, strip_ws, tmdb_key
+from marquee.session import single_row
 
 
 def key_profile(catalog: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def key_profile(catalog: DataFrame) -> DataFrame:
         F.count_distinct("tmdb_id").alias("tmdb_ids"),
         F.count_distinct("fc_uid").alias("fc_uids"),
     )
-    return base.crossJoin(repeated).select(*[F.col(c).cast("bigint") for c in
+    return single_row(base, repeated).select(*[F.col(c).cast("bigint") for c in
                                              ["rows", "imdb_ids", "tmdb_ids", "fc_uids", "repeated_fc_uids"]])
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import single_row
+
 from marquee.sources.landed import record_count, vget, vis_array, vis_object
 
 # TMDB batch types and their classes.
@@ -159,7 +161,7 @@ def run_totals(files: DataFrame, routed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("target") == "VIEWS_TRAINING", F.col("record_count"))), F.lit(0))
         .alias("records_views"),
     )
-    return f.crossJoin(r).select(*[F.col(c).cast("bigint").alias(c) for c in
+    return single_row(f, r).select(*[F.col(c).cast("bigint").alias(c) for c in
                                    ["files", "bad_files", "batches", "records_in", "records_routed",
                                     "records_skipped", "view_batches", "records_views"]])
 

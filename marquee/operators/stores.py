@@ -61,10 +61,12 @@ def upsert_titles(catalog: DataFrame, records: DataFrame) -> UpsertResult:
         repl[dst] = F.when(diff, new).otherwise(F.col(dst))
     updated = j.withColumn("_updated", changed).withColumns(repl).withColumn("is_new", F.lit(False))
 
-    top = catalog.agg(F.coalesce(F.max("row_pos"), F.lit(-1)).alias("_max"))
-    unknown = matched.filter(F.col("owner_row").isNull()).crossJoin(F.broadcast(top))
+    # New rows are placed after the greatest row_pos, one figure computed ahead.
+    top = catalog.agg(F.max("row_pos")).first()[0]
+    base_pos = F.lit(-1 if top is None else top).cast("bigint")
+    unknown = matched.filter(F.col("owner_row").isNull())
     new_rows = unknown.select(
-        (F.col("_max") + F.col("tmdb_id")).alias("row_pos"),
+        (base_pos + F.col("tmdb_id")).alias("row_pos"),
         "tmdb_id",
         F.col("_latest.title").alias("title"),
         F.col("_latest.premiere").alias("premiere_date"),

@@ -42,13 +42,16 @@ def build_session(app: str = "marquee", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors for snapshots, ledgers and checkpoints.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when the
-    session names none, as in a local test, a fresh local folder is created and registered.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a local
+    session that names none (as in a test) gets a fresh folder of its own; on a cluster an
+    unset folder is an error, since a machine-local folder is not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="marquee-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()
@@ -92,3 +95,15 @@ def same_path(a: str, b: str) -> bool:
         p = p.replace("file://", "").replace("file:", "")
         return os.path.normpath(p)
     return norm(a) == norm(b)
+
+
+def single_row(*frames: DataFrame) -> DataFrame:
+    """Combine one-row summaries with distinct columns into one row.
+
+    The frames are stacked (each filling only its own columns) and folded with a global
+    ``first(ignorenulls)``, so no join is needed to put the figures side by side.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
