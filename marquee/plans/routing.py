@@ -10,7 +10,7 @@ from marquee.session import read_table
 from marquee.sources import landed
 
 
-def routed_batches(spark: SparkSession, base: str) -> DataFrame:
+def _routed_batches(spark: SparkSession, base: str) -> DataFrame:
     files = read_table(spark, base, "landed_files")
     return rt.route(rt.classify(landed.batches(files)))
 
@@ -23,14 +23,14 @@ def classify_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def route_batches(spark: SparkSession, base: str) -> DataFrame:
     """Target store, action, key field and confidence of every classified batch."""
-    return routed_batches(spark, base).select(
+    return _routed_batches(spark, base).select(
         "file_id", "batch_pos", "source", "batch_type", "data_class", "target", "action", "key_field",
         "confidence", "record_count", "skip_reason")
 
 
 def routing_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Batches and records per (class, target), largest first."""
-    return rt.distribution(routed_batches(spark, base))
+    return rt.distribution(_routed_batches(spark, base))
 
 
 def _totals(spark: SparkSession, base: str) -> DataFrame:
@@ -46,7 +46,7 @@ def routing_run_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def skip_report(spark: SparkSession, base: str) -> DataFrame:
     """Every skipped batch with reason, explanation and advice."""
-    return rt.skip_report(routed_batches(spark, base))
+    return rt.skip_report(_routed_batches(spark, base))
 
 
 def run_health(spark: SparkSession, base: str) -> DataFrame:
