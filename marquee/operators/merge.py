@@ -22,8 +22,11 @@ sequential process collapses into one pass:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +34,7 @@ from pyspark.sql import types as T
 from marquee.functions.cleaning import (
     EMPTY_TOKENS, imdb_catalog_key, imdb_strict, is_empty, strip_ws,
 )
-from marquee.session import bounded_broadcast
+from marquee.session import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 OVERWRITE = "overwrite"
 FILL = "fill"
@@ -67,6 +70,10 @@ class MergeResult:
     targets: list[str] = field(default_factory=list)
 
 
+def _no_hint(df: DataFrame) -> DataFrame:
+    return df
+
+
 # --- rule sets ---------------------------------------------------------------------------
 
 def tmdb_rules() -> FeedSpec:
@@ -212,27 +219,30 @@ def catalog_keys(catalog: DataFrame, imdb_mode: str = "stripped",
     )
 
 
-def owners(keys: DataFrame, kind: str, wanted: DataFrame | None = None) -> DataFrame:
+def owners(keys: DataFrame, kind: str, wanted: DataFrame | None = None,
+           side: Callable[[DataFrame], DataFrame] = bounded_broadcast) -> DataFrame:
     """Owner row per key: the greatest row_pos among rows carrying it, with the row count.
 
     With ``wanted`` (a one-column frame of keys) only those keys are resolved; the key set
-    is broadcast after a size check, so the catalog is scanned but not shuffled.
+    goes through ``side`` (by default a broadcast after a size check), so the catalog is
+    scanned but its keys are not shuffled.
     """
     col = f"{kind}_key"
     k = keys.select("row_pos", F.col(col).alias("key")).filter(F.col("key").isNotNull())
     if wanted is not None:
         w = wanted.select(F.col(wanted.columns[0]).cast(k.schema["key"].dataType).alias("key")) \
             .filter(F.col("key").isNotNull()).distinct()
-        k = k.join(bounded_broadcast(w), "key", "left_semi")
+        k = k.join(side(w), "key", "left_semi")
     return k.groupBy("key").agg(F.max("row_pos").alias("owner_row"), F.count("*").alias("rows"))
 
 
-def match_feed(feed: DataFrame, spec: FeedSpec, keys: DataFrame) -> DataFrame:
+def match_feed(feed: DataFrame, spec: FeedSpec, keys: DataFrame,
+               side: Callable[[DataFrame], DataFrame] = bounded_broadcast) -> DataFrame:
     """Attach the owning catalog row to every feed item, trying ``spec.keys`` in order."""
     out = feed
     matched = None
     for i, kind in enumerate(spec.keys):
-        own = owners(keys, kind, feed.select(f"{kind}_key"))
+        own = owners(keys, kind, feed.select(f"{kind}_key"), side)
         alias = f"_row_{i}"
         out = out.join(own.select(F.col("key").alias(f"{kind}_key"), F.col("owner_row").alias(alias)),
                        f"{kind}_key", "left")
@@ -272,10 +282,10 @@ def _candidates(matched: DataFrame, spec: FeedSpec, schema: T.StructType,
 
 
 def _originals(catalog: DataFrame, rows: DataFrame, targets: list[str],
-               tokens: list[str]) -> DataFrame:
+               tokens: list[str], side: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Original text and emptiness of every target cell of the touched rows."""
     schema = catalog.schema
-    narrow = catalog.select("row_pos", *targets).join(bounded_broadcast(rows), "row_pos", "left_semi")
+    narrow = catalog.select("row_pos", *targets).join(side(rows), "row_pos", "left_semi")
     cells = [F.struct(F.lit(t).alias("column_name"),
                       F.col(t).cast("string").alias("orig_value"),
                       is_empty(F.col(t), schema[t].dataType, tokens).alias("orig_empty"))
@@ -293,10 +303,17 @@ def merge(catalog: DataFrame, feeds: list[tuple[FeedSpec, DataFrame]], imdb_mode
     """
     schema = catalog.schema
     keys = catalog_keys(catalog, imdb_mode, tokens)
+    # Feeds are cached so each is parsed once. Every side table of the merge (a feed's key
+    # set, the touched rows, the patch) holds at most one row per feed item, so one count of
+    # the items bounds them all: below the limit they are broadcast and the catalog is never
+    # shuffled; above it they take ordinary shuffle joins.
+    feeds = [(spec, feed.persist(StorageLevel.MEMORY_AND_DISK)) for spec, feed in feeds]
+    n_items = sum(feed.count() for _, feed in feeds)
+    side = F.broadcast if n_items <= BROADCAST_ROW_LIMIT else _no_hint
     matched_all = []
     cands = []
     for spec, feed in feeds:
-        m = match_feed(feed, spec, keys).persist()
+        m = match_feed(feed, spec, keys, side).persist()
         matched_all.append(m.select("source", "priority", "file_name", "batch_pos", "item_pos",
                                     "item_key", "row_pos", "title", "premiere", "overview", "genre_list"))
         c = _candidates(m, spec, schema, tokens)
@@ -313,7 +330,7 @@ def merge(catalog: DataFrame, feeds: list[tuple[FeedSpec, DataFrame]], imdb_mode
     cand = cand.persist()
 
     rows = cand.select("row_pos").distinct()
-    orig = _originals(catalog, rows, targets, tokens)
+    orig = _originals(catalog, rows, targets, tokens, side)
     cell = Window.partitionBy("row_pos", "column_name")
     order = [F.col("priority").asc(), F.col("file_name").desc(), F.col("batch_pos").asc(),
              F.col("item_pos").asc()]
@@ -338,18 +355,19 @@ def merge(catalog: DataFrame, feeds: list[tuple[FeedSpec, DataFrame]], imdb_mode
         F.first(F.when(F.col("column_name") == t, F.col("value")), ignorenulls=True).alias(f"__new_{t}")
         for t in targets
     ])
-    merged = apply_patch(catalog, patch, targets)
+    merged = apply_patch(catalog, patch, targets, side)
     return MergeResult(merged=merged, changes=changes, matches=matches, patch=patch, targets=targets)
 
 
-def apply_patch(catalog: DataFrame, patch: DataFrame, targets: list[str]) -> DataFrame:
+def apply_patch(catalog: DataFrame, patch: DataFrame, targets: list[str],
+                side: Callable[[DataFrame], DataFrame] = bounded_broadcast) -> DataFrame:
     """Join the narrow patch to the wide catalog once and replace patched cells.
 
     The patch holds only changed rows, so it is broadcast after a size check and the
     catalog keeps its partitioning; column order and types are unchanged.
     """
     schema = catalog.schema
-    joined = catalog.join(bounded_broadcast(patch), "row_pos", "left")
+    joined = catalog.join(side(patch), "row_pos", "left")
     replaced = {t: F.coalesce(F.col(f"__new_{t}").cast(schema[t].dataType), F.col(t)) for t in targets}
     return joined.withColumns(replaced).select(*schema.fieldNames())
 

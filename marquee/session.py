@@ -6,11 +6,12 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows below which a derived side table is broadcast after it has been counted.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows up to which a derived side table is broadcast after it has been counted.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def build_session(app: str = "marquee", master: str | None = None,
@@ -78,8 +79,10 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     """Broadcast ``df`` only after counting it; above ``limit`` rows it is left to a shuffle join.
 
     Use for side tables whose size follows a feed rather than the catalog, so the bound is
-    checked on the real data instead of assumed.
+    checked on the real data instead of assumed. The table is cached before it is counted,
+    so the count and the join compute it once (lost cached blocks are recomputed).
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(df) if df.count() <= limit else df
 
 

@@ -193,10 +193,51 @@ def newest_names(files: DataFrame, prefix: str, n: int) -> DataFrame:
     return top.withColumn("name_rank", F.row_number().over(w))
 
 
+def rows_by_id(files: DataFrame, ranks: dict[int, int], rank_col: str = "name_rank") -> DataFrame:
+    """Landed rows whose file_id is a key of ``ranks`` (a handful of ids), with their rank.
+
+    The ids enter the plan as a literal ``IN`` list, which the Parquet reader pushes down,
+    so only row groups holding those files are read and their bodies are never scanned in
+    bulk.
+    """
+    if not ranks:
+        return files.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
+    rank = F.when(F.lit(False), F.lit(None).cast("int"))
+    for fid, r in ranks.items():
+        rank = rank.when(F.col("file_id") == fid, F.lit(r))
+    return files.filter(F.col("file_id").isin(list(ranks))).withColumn(rank_col, rank)
+
+
+def newest_files_by_prefix(files: DataFrame, wanted: dict[str, int]) -> dict[str, DataFrame]:
+    """Landed rows of the newest file names for several prefixes at once: ``wanted`` maps a
+    name prefix to how many distinct names to keep. One pass over the narrow
+    (file_id, file_name) projection ranks the names of every prefix; only the chosen ids
+    (at most the sum of the counts) come back to the driver."""
+    prefix = F.when(F.lit(False), F.lit(None).cast("string"))
+    for p in wanted:
+        prefix = prefix.when(F.col("file_name").startswith(p), F.lit(p))
+    named = files.select("file_id", "file_name", prefix.alias("prefix")).filter(F.col("prefix").isNotNull())
+    first_row = named.groupBy("prefix", "file_name").agg(F.min("file_id").alias("file_id"))
+    limit = F.when(F.lit(False), F.lit(None).cast("int"))
+    for p, n in wanted.items():
+        limit = limit.when(F.col("prefix") == p, F.lit(n))
+    w = Window.partitionBy("prefix").orderBy(F.col("file_name").desc())
+    # Distinct file names per prefix are few (one per landed file), so ranking them whole
+    # per prefix is cheap next to the bodies, which are never touched here.
+    chosen = first_row.withColumn("name_rank", F.row_number().over(w)).filter(F.col("name_rank") <= limit) \
+        .select("prefix", "file_id", "name_rank").collect()
+    return {p: rows_by_id(files, {r["file_id"]: r["name_rank"] for r in chosen if r["prefix"] == p})
+            for p in wanted}
+
+
 def newest_files(files: DataFrame, prefix: str, n: int) -> DataFrame:
-    """Landed rows (with bodies) of the ``n`` newest file names for ``prefix``."""
-    chosen = newest_names(files, prefix, n).select("file_id", "name_rank")
-    return files.join(F.broadcast(chosen), "file_id")
+    """Landed rows (with bodies) of the ``n`` newest file names for ``prefix``.
+
+    The names are chosen from the narrow (file_id, file_name) projection; only the ``n``
+    chosen ids come back to the driver.
+    """
+    chosen = newest_names(files, prefix, n).collect()
+    return rows_by_id(files, {r["file_id"]: r["name_rank"] for r in chosen})
 
 
 def run_stamp(file_name: Column) -> Column:
