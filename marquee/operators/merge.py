@@ -25,8 +25,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +32,7 @@ from pyspark.sql import types as T
 from marquee.functions.cleaning import (
     EMPTY_TOKENS, imdb_catalog_key, imdb_strict, is_empty, strip_ws,
 )
-from marquee.session import BROADCAST_ROW_LIMIT, bounded_broadcast
+from marquee.session import bounded_broadcast, materialize, row_limit
 
 OVERWRITE = "overwrite"
 FILL = "fill"
@@ -303,17 +301,17 @@ def merge(catalog: DataFrame, feeds: list[tuple[FeedSpec, DataFrame]], imdb_mode
     """
     schema = catalog.schema
     keys = catalog_keys(catalog, imdb_mode, tokens)
-    # Feeds are cached so each is parsed once. Every side table of the merge (a feed's key
-    # set, the touched rows, the patch) holds at most one row per feed item, so one count of
-    # the items bounds them all: below the limit they are broadcast and the catalog is never
-    # shuffled; above it they take ordinary shuffle joins.
-    feeds = [(spec, feed.persist(StorageLevel.MEMORY_AND_DISK)) for spec, feed in feeds]
+    # Feeds are materialized so each is parsed once. Every side table of the merge (a feed's
+    # key set, the touched rows, the patch) holds at most one row per feed item, so one count
+    # of the items bounds them all: below the limit they are broadcast and the catalog is
+    # never shuffled; above it they take ordinary shuffle joins.
+    feeds = [(spec, materialize(feed)) for spec, feed in feeds]
     n_items = sum(feed.count() for _, feed in feeds)
-    side = F.broadcast if n_items <= BROADCAST_ROW_LIMIT else _no_hint
+    side = F.broadcast if n_items <= row_limit(catalog.sparkSession) else _no_hint
     matched_all = []
     cands = []
     for spec, feed in feeds:
-        m = match_feed(feed, spec, keys, side).persist()
+        m = match_feed(feed, spec, keys, side)
         matched_all.append(m.select("source", "priority", "file_name", "batch_pos", "item_pos",
                                     "item_key", "row_pos", "title", "premiere", "overview", "genre_list"))
         c = _candidates(m, spec, schema, tokens)
@@ -327,7 +325,7 @@ def merge(catalog: DataFrame, feeds: list[tuple[FeedSpec, DataFrame]], imdb_mode
     cand = cands[0]
     for c in cands[1:]:
         cand = cand.unionByName(c)
-    cand = cand.persist()
+    cand = materialize(cand)
 
     rows = cand.select("row_pos").distinct()
     orig = _originals(catalog, rows, targets, tokens, side)
@@ -343,12 +341,12 @@ def merge(catalog: DataFrame, feeds: list[tuple[FeedSpec, DataFrame]], imdb_mode
         .otherwise(~F.col("value").eqNullSafe(F.col("prev")))
     old = F.when(F.col("krn") == 1, F.col("orig_value")).otherwise(F.col("prev"))
     changed = kept.withColumn("is_change", is_change).filter("is_change").withColumn("old_value", old)
-    changes = changed.select(
+    changes = materialize(changed.select(
         "row_pos", "column_name",
         F.row_number().over(cell.orderBy(*order)).alias("seq"),
         "source", "item_key", "old_value", F.col("value").alias("new_value"),
         "priority", "file_name", "batch_pos", "item_pos",
-    ).persist()
+    ))
 
     last = changes.groupBy("row_pos", "column_name").agg(F.max_by("new_value", "seq").alias("value"))
     patch = last.groupBy("row_pos").agg(*[

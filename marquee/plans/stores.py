@@ -83,7 +83,11 @@ def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> D
     lookup = av.merge_lookup(read_table(spark, base, "country_services"),
                              av.country_payload_services(routed.filter(F.col("target") == "COMPONENTS")))
     entries = av.history_entries(fx.availability_changes(routed.filter(F.col("target") == "PLATFORM_MASTER")))
-    history = av.merge_history(read_table(spark, base, "availability_history"), entries)
+    stored = read_table(spark, base, "availability_history")
+    # The entries the history gains are feed-sized; cached, they give the written count
+    # without counting the whole history before and after.
+    added = av.unseen_entries(stored, entries).persist()
+    history = av.with_first_titles(stored, added)
     signals = st.signal_records(routed.filter(F.col("target") == "ABSTRACT_DATA"), AS_OF)
     skipped = routed.filter(F.col("target") == "SKIP").select(
         "file_id", "file_name", "batch_pos", "source", "batch_type", "skip_reason", "record_count")
@@ -102,12 +106,12 @@ def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> D
         written["COMPONENTS"] = spark.read.parquet(f"{folder}/COMPONENTS") \
             .select("country_code", "service_id", "service_name").exceptAll(old_lookup).count()
         history.write.mode("errorifexists").parquet(f"{folder}/PLATFORM_MASTER")
-        written["PLATFORM_MASTER"] = spark.read.parquet(f"{folder}/PLATFORM_MASTER").count() - \
-            read_table(spark, base, "availability_history").count()
+        written["PLATFORM_MASTER"] = added.count()
         sinks.append_partitioned(signals, f"{folder}/ABSTRACT_DATA", ["signal_type"])
         written["ABSTRACT_DATA"] = spark.read.parquet(f"{folder}/ABSTRACT_DATA").count()
         skipped.write.mode("errorifexists").parquet(f"{folder}/SKIP")
         written["SKIP"] = spark.read.parquet(f"{folder}/SKIP").count()
     routed.unpersist()
+    added.unpersist()
     w = spark.createDataFrame([(t, written.get(t)) for t in rt.TARGETS], "target string, written bigint")
     return counts.join(F.broadcast(w), "target", "left").select("target", "batches", "records", "written")

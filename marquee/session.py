@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +31,8 @@ def build_session(app: str = "marquee", master: str | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
+        # Intermediate results cut with checkpoint() are removed once no longer referenced.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -75,14 +76,31 @@ def read_table(spark: SparkSession, base: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used for small intermediate results that several later steps read (a feed, the merge
+    candidates, a side table being sized). Unlike a cache it holds no executor memory and
+    survives the loss of executors, and the plans built on it stay short.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def row_limit(spark: SparkSession) -> int:
+    """Broadcast row limit: ``marquee.broadcast.rowLimit`` when set, else the default."""
+    return int(spark.conf.get("marquee.broadcast.rowLimit", str(BROADCAST_ROW_LIMIT)))
+
+
+def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Broadcast ``df`` only after counting it; above ``limit`` rows it is left to a shuffle join.
 
     Use for side tables whose size follows a feed rather than the catalog, so the bound is
-    checked on the real data instead of assumed. The table is cached before it is counted,
-    so the count and the join compute it once (lost cached blocks are recomputed).
+    checked on the real data instead of assumed. The table is materialized before it is
+    counted, so the count and the join compute it once.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = materialize(df)
+    limit = row_limit(df.sparkSession) if limit is None else limit
     return F.broadcast(df) if df.count() <= limit else df
 
 
