@@ -245,7 +245,10 @@ def match_feed(feed: DataFrame, spec: FeedSpec, keys: DataFrame,
         out = out.join(own.select(F.col("key").alias(f"{kind}_key"), F.col("owner_row").alias(alias)),
                        f"{kind}_key", "left")
         matched = F.col(alias) if matched is None else F.coalesce(matched, F.col(alias))
-    out = out.withColumn("row_pos", matched)
+    used = F.when(F.lit(False), F.lit(None).cast("string"))
+    for i, kind in enumerate(spec.keys):
+        used = used.when(F.col(f"_row_{i}").isNotNull(), F.lit(kind))
+    out = out.withColumn("row_pos", matched).withColumn("match_key", used)
     return out.drop(*[f"_row_{i}" for i in range(len(spec.keys))]) \
         .withColumn("source", F.lit(spec.source)).withColumn("priority", F.lit(spec.priority))
 
@@ -313,7 +316,8 @@ def merge(catalog: DataFrame, feeds: list[tuple[FeedSpec, DataFrame]], imdb_mode
     for spec, feed in feeds:
         m = match_feed(feed, spec, keys, side)
         matched_all.append(m.select("source", "priority", "file_name", "batch_pos", "item_pos",
-                                    "item_key", "row_pos", "title", "premiere", "overview", "genre_list"))
+                                    "item_key", "row_pos", "match_key", "title", "premiere", "overview",
+                                    "genre_list"))
         c = _candidates(m, spec, schema, tokens)
         if c is not None:
             cands.append(c)
@@ -392,6 +396,24 @@ def merge_stats(result: MergeResult) -> DataFrame:
     return per.unionByName(total)
 
 
+def feed_match_rates(result: MergeResult) -> DataFrame:
+    """Per feed: de-duplicated items, items matched through the IMDb id and through the TMDB
+    id (first key that found an owner), unmatched items, and catalog rows that more than one
+    item of the feed reached."""
+    m = result.matches
+    per = m.groupBy("source").agg(
+        F.count("*").alias("items"),
+        F.count_if(F.col("match_key") == "imdb").alias("by_imdb"),
+        F.count_if(F.col("match_key") == "tmdb").alias("by_tmdb"),
+        F.count_if(F.col("row_pos").isNull()).alias("unmatched"),
+    )
+    shared = m.filter(F.col("row_pos").isNotNull()).groupBy("source", "row_pos").agg(F.count("*").alias("_n")) \
+        .groupBy("source").agg(F.count_if(F.col("_n") > 1).alias("shared_rows"))
+    return per.join(shared, "source", "left").select(
+        "source", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                    for c in ["items", "by_imdb", "by_tmdb", "unmatched", "shared_rows"]])
+
+
 def column_update_counts(changes: DataFrame, k: int = 12) -> DataFrame:
     """Changes per target column, ranked by count then name; the top ``k`` are kept."""
     counts = changes.groupBy("column_name").agg(F.count("*").alias("changes"))

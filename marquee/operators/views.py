@@ -160,3 +160,16 @@ def title_views_vs_ranking(views: DataFrame, ranking_records: DataFrame) -> Data
     r = ranking_records.filter(F.col("imdb_id").isNotNull()).groupBy(F.col("imdb_id").alias("imdb_key")).agg(
         F.max_by("points", F.struct("file_name", "batch_pos", "item_pos")).alias("points"))
     return v.join(r, "imdb_key", "left").select("imdb_key", F.col("total_views").cast("bigint"), "points")
+
+
+def hot_titles(views: DataFrame, share: float = 0.01) -> DataFrame:
+    """Titles holding at least ``share`` of all fact rows: their rows, share and counted
+    views. These are the keys the skew-safe joins send through a broadcast; at most
+    ``1 / share`` titles qualify."""
+    per = views.groupBy("fc_uid").agg(
+        F.count("*").alias("rows"),
+        F.sum(F.when(F.col("views") >= 0, F.col("views"))).alias("total_views"))
+    total = views.count()
+    return per.filter(F.col("rows") >= F.lit(max(total * share, 1))).select(
+        "fc_uid", F.col("rows").cast("bigint"), (F.col("rows") / F.lit(total)).alias("share"),
+        F.col("total_views").cast("bigint"))

@@ -93,7 +93,7 @@ with docs as (
   from fp_items
 ), fp_feed as (
   select 'flixpatrol' as source, 3 as src, file_name, batch_pos, item_pos, rec->>'id' as item_key,
-         coalesce(oi.owner_row, ot.owner_row) as row_pos,
+         coalesce(oi.owner_row, ot.owner_row) as row_pos, oi.owner_row as oi_row, ot.owner_row as ot_row,
          rec->>'id' as flixpatrol_id, try_cast(rec->>'points' as double) as points, try_cast(rec->>'rank' as int) as rank,
          rec->>'premiere' as premiere, try_cast(rec->>'length' as int) as length, try_cast(rec->>'budget' as bigint) as budget,
          rec->>'description' as description, rec->>'title' as title, rec->>'description' as overview,

@@ -92,3 +92,9 @@ def view_facts_append(spark: SparkSession, base: str, store: str | None = None,
     sinks.append_partitioned(vw.stored_facts(_views(spark, base)), store, ["period_end"], batch_id=batch_id)
     return spark.read.parquet(store).groupBy(F.col("period_end").cast("date").alias("period_end")) \
         .agg(F.count("*").alias("rows"))
+
+
+def hot_view_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Titles holding at least 1% of all view-fact rows, with their share and counted views:
+    the hot keys that partition planning and the skew-safe joins must expect."""
+    return vw.hot_titles(_views(spark, base, ["fc_uid", "views"]))
