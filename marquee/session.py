@@ -14,7 +14,8 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def build_session(app: str = "marquee", master: str | None = None,
-                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session configured for the catalog jobs.
 
     Adaptive execution stays on so shuffle partition counts and skewed joins are re-planned
@@ -38,6 +39,8 @@ def build_session(app: str = "marquee", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
