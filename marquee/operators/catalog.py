@@ -82,3 +82,41 @@ def canonical_names(aliases: DataFrame) -> DataFrame:
     resolved = F.coalesce(F.col("via_form"), F.when(F.col("is_canon"), F.col("form")), F.col("via_name"),
                           F.col("alias"))
     return r.select("alias", resolved.alias("canonical"))
+
+
+
+def canonicalize_columns(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Rename the columns of ``df`` to their canonical catalog names.
+
+    A name resolves as in :func:`canonical_names`: its lower-cased, stripped form in the alias
+    map (guide 2 over guide 1); else that form when it is canonical; else the name as written
+    in the alias map; else it stays. Only the entries for the frame's own names are looked up,
+    so at most two per column reach the driver. Columns that resolve to one name are combined
+    with ``coalesce`` in column order.
+    """
+    wanted = sorted(set(df.columns) | {c.strip().lower() for c in df.columns})
+    keys = F.broadcast(df.sparkSession.createDataFrame([(w,) for w in wanted], "name string"))
+    amap = {r["alias"]: r["canonical"] for r in aliases.groupBy("alias")
+            .agg(F.max_by("canonical", "guide").alias("canonical"))
+            .join(keys, F.col("alias") == F.col("name"), "left_semi").collect()}
+    canon = {r["canonical"] for r in aliases.select("canonical").distinct()
+             .join(keys, F.col("canonical") == F.col("name"), "left_semi").collect()}
+
+    def resolve(name: str) -> str:
+        form = name.strip().lower()
+        if form in amap:
+            return amap[form]
+        if form in canon:
+            return form
+        return amap.get(name, name)
+
+    # Columns are renamed by position first: names that differ only in case would be
+    # ambiguous to Spark's case-insensitive resolution.
+    targets: dict[str, list[str]] = {}
+    for i, c in enumerate(df.columns):
+        targets.setdefault(resolve(c), []).append(f"_c{i}")
+    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    return positional.select(*[
+        (F.col(cols[0]) if len(cols) == 1 else F.coalesce(*[F.col(c) for c in cols])).alias(name)
+        for name, cols in targets.items()
+    ])

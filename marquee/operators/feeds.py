@@ -315,3 +315,23 @@ def combined_collections(files: DataFrame) -> DataFrame:
         F.size(results).cast("int").alias("envelopes"),
         F.array_sort(F.array_distinct(F.filter(cats, lambda x: x.isNotNull()))).alias("categories"),
     )
+
+
+def combine_sources(envelopes: dict[str, DataFrame], as_of: str) -> DataFrame:
+    """Combine per-source envelope tables into one collection, as the combined collection file
+    holds them: every envelope tagged with its ``_source_category`` and the collection's
+    labels. ``date_range`` is a label (the seven days up to ``as_of``), never a filter.
+
+    The result stays one row per envelope; the envelopes are never gathered into one row.
+    """
+    parts = [df.withColumn("_source_category", F.lit(cat)) for cat, df in envelopes.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    day = F.to_date(F.lit(as_of))
+    return out.withColumns({
+        "collection_date": F.lit(as_of),
+        "range_start": F.date_format(F.date_sub(day, 7), "yyyy-MM-dd"),
+        "range_end": F.date_format(day, "yyyy-MM-dd"),
+        "total_sources": F.lit(len(envelopes)),
+    })
