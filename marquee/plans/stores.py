@@ -14,7 +14,7 @@ from marquee.operators import availability as av
 from marquee.operators import feeds as fx
 from marquee.operators import routing as rt
 from marquee.operators import stores as st
-from marquee.session import read_table, run_folder
+from marquee.session import read_table, run_folder, single_row
 from marquee.sources import landed, sinks
 from marquee.sources.catalog import publish_snapshot
 
@@ -115,3 +115,29 @@ def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> D
     added.unpersist()
     w = spark.createDataFrame([(t, written.get(t)) for t in rt.TARGETS], "target string, written bigint")
     return counts.join(F.broadcast(w), "target", "left").select("target", "batches", "records", "written")
+
+
+def routing_data_gains(spark: SparkSession, base: str) -> DataFrame:
+    """What one routing run adds, without writing anything: new and updated catalog titles,
+    viewership records, signal records, countries whose services were updated, availability
+    changes the history gains, and their total of new data points (new titles, viewership,
+    signals and availability changes)."""
+    routed = _classified(spark, base)
+    catalog = read_table(spark, base, "title_master")
+    up = st.upsert_titles(catalog, st.title_records(routed.filter(F.col("target") == "BFD")))
+    views = st.viewership_records(routed.filter(F.col("target") == "VIEWS_TRAINING"))
+    countries = av.country_payload_services(routed.filter(F.col("target") == "COMPONENTS"))
+    entries = av.history_entries(fx.availability_changes(routed.filter(F.col("target") == "PLATFORM_MASTER")))
+    added = av.unseen_entries(read_table(spark, base, "availability_history"), entries)
+    signals = st.signal_records(routed.filter(F.col("target") == "ABSTRACT_DATA"), AS_OF)
+    gains = single_row(
+        up.counts.select(F.col("new_titles").cast("bigint"), F.col("updated_titles").cast("bigint")),
+        views.agg(F.count("*").alias("viewership_records")),
+        signals.agg(F.count("*").alias("signals")),
+        countries.agg(F.count_distinct("country_code").alias("countries_updated")),
+        added.agg(F.count("*").alias("platform_changes")),
+    )
+    return gains.select(
+        "new_titles", "updated_titles", "viewership_records", "signals", "countries_updated", "platform_changes",
+        (F.col("new_titles") + F.col("viewership_records") + F.col("signals") + F.col("platform_changes"))
+        .alias("total_new_data_points"))

@@ -206,3 +206,14 @@ def test_publish_refuses_added_columns(spark, base):
     rows = {r["candidate"]: r for r in catalog.publish_catalog_snapshot(spark, base).collect()}
     assert rows["with_flag"]["added_columns"] == ["flag"] and not rows["with_flag"]["published"]
     assert rows["unchanged"]["added_columns"] == [] and rows["unchanged"]["published"]
+
+
+def test_data_gains_match_what_dispatch_writes(spark, base):
+    gains = stores.routing_data_gains(spark, base).first()
+    written = {r["target"]: r["written"] for r in stores.dispatch_batches(spark, base).collect()}
+    assert gains["new_titles"] + gains["updated_titles"] == written.get("BFD", 0)
+    assert gains["viewership_records"] == written.get("VIEWS_TRAINING", 0)
+    assert gains["signals"] == written.get("ABSTRACT_DATA", 0)
+    assert gains["platform_changes"] == written.get("PLATFORM_MASTER", 0)
+    assert gains["total_new_data_points"] == (gains["new_titles"] + gains["viewership_records"]
+                                              + gains["signals"] + gains["platform_changes"])
