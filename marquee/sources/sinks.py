@@ -60,14 +60,24 @@ def export_table(df: DataFrame, target: str, formats: list[str], slim_drop: list
     return out
 
 
+# Hash buckets per partition value when appending: each partition folder gets at most this
+# many files per append, and no task holds a whole partition value (a hot week or source).
+APPEND_BUCKETS = 16
+
+
 def append_partitioned(df: DataFrame, target: str, partition_by: list[str], fmt: str = "parquet",
-                       batch_id: str | None = None) -> None:
+                       batch_id: str | None = None, buckets: int = APPEND_BUCKETS) -> None:
     """Append ``df`` to a store partitioned by ``partition_by``.
 
-    With ``batch_id`` the rows are tagged with it and any earlier append of the same batch
-    is skipped, so a replayed micro-batch adds nothing twice.
+    Rows are first shuffled by the partition columns and a hash bucket of the other columns,
+    so each partition value is written by at most ``buckets`` tasks (few, large files)
+    instead of by every input task. With ``batch_id`` the rows are tagged with it and any
+    earlier append of the same batch is skipped, so a replayed micro-batch adds nothing twice.
     """
     spark = df.sparkSession
+    rest = [F.col(c) for c in df.columns if c not in partition_by]
+    if buckets and rest:
+        df = df.repartition(*[F.col(c) for c in partition_by], F.pmod(F.xxhash64(*rest), F.lit(buckets)))
     if batch_id is not None:
         df = df.withColumn("batch_id", F.lit(batch_id))
         if path_exists(spark, target) and \
