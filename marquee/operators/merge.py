@@ -25,12 +25,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.cleaning import (
-    EMPTY_TOKENS, imdb_catalog_key, imdb_strict, is_empty, strip_ws,
+    EMPTY_TOKENS, imdb_strict, is_empty, strip_ws,
 )
 from marquee.session import bounded_broadcast, materialize, row_limit
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import single_row
-
-from marquee.sources.landed import record_count, vget, vis_array, vis_object
+from marquee.sources.landed import record_count, vget, vis_object
 
 # TMDB batch types and their classes.
 TMDB_TRENDING = ["trending_movies_week", "trending_tv_week"]
