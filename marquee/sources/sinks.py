@@ -37,26 +37,31 @@ def land_envelopes(batches: DataFrame, target: str) -> DataFrame:
 
 
 def export_table(df: DataFrame, target: str, formats: list[str], slim_drop: list[str] | None = None) -> dict:
-    """Export ``df`` as Parquet, full CSV and/or a slim CSV without ``slim_drop`` columns.
+    """Export ``df`` as Parquet plus any of full CSV, JSON and a slim CSV without the
+    ``slim_drop`` columns.
 
-    Nothing is written when ``df`` is empty; returns the written paths by format.
+    The result is computed once: Parquet is always written first and the other formats are
+    written from it. Nothing is written when ``df`` is empty; returns the written paths by
+    format.
     """
     if df.isEmpty():
         return {}
-    out = {}
+    unknown = set(formats) - {"parquet", "csv", "csv_slim", "json"}
+    if unknown:
+        raise ValueError(f"unknown export formats {sorted(unknown)}")
+    out = {"parquet": f"{target}/parquet"}
+    df.write.mode("errorifexists").parquet(out["parquet"])
+    stored = df.sparkSession.read.parquet(out["parquet"])
     for fmt in formats:
         path = f"{target}/{fmt}"
-        if fmt == "parquet":
-            df.write.mode("errorifexists").parquet(path)
-        elif fmt == "json":
-            df.write.mode("errorifexists").json(path)
+        if fmt == "json":
+            stored.write.mode("errorifexists").json(path)
         elif fmt == "csv":
-            df.write.mode("errorifexists").option("header", True).csv(path)
+            stored.write.mode("errorifexists").option("header", True).csv(path)
         elif fmt == "csv_slim":
-            df.drop(*(slim_drop or [])).write.mode("errorifexists").option("header", True).csv(path)
-        else:
-            raise ValueError(f"unknown export format {fmt}")
-        out[fmt] = path
+            stored.drop(*(slim_drop or [])).write.mode("errorifexists").option("header", True).csv(path)
+        if fmt != "parquet":
+            out[fmt] = path
     return out
 
 
