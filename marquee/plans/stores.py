@@ -111,10 +111,12 @@ def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> D
         written["ABSTRACT_DATA"] = spark.read.parquet(f"{folder}/ABSTRACT_DATA").count()
         skipped.write.mode("errorifexists").parquet(f"{folder}/SKIP")
         written["SKIP"] = spark.read.parquet(f"{folder}/SKIP").count()
+    # At most one row per target: the report is gathered before the cached batches are
+    # released, so reading it never routes the landed files again.
+    report = [(r["target"], r["batches"], r["records"], written.get(r["target"])) for r in counts.collect()]
     routed.unpersist()
     added.unpersist()
-    w = spark.createDataFrame([(t, written.get(t)) for t in rt.TARGETS], "target string, written bigint")
-    return counts.join(F.broadcast(w), "target", "left").select("target", "batches", "records", "written")
+    return spark.createDataFrame(report, "target string, batches bigint, records bigint, written bigint")
 
 
 def routing_data_gains(spark: SparkSession, base: str) -> DataFrame:
