@@ -16,6 +16,10 @@ from marquee.sources.landed import vget, vis_object
 HISTORY_COLUMNS = ["imdb_id", "tmdb_id", "title", "country", "service", "change_type", "changed_at",
                    "source_file"]
 
+# Up to this many distinct source files, the stored history is read through a pushed-down
+# filter on those file names when new entries are checked against it.
+SOURCE_FILE_FILTER_LIMIT = 10_000
+
 
 def norm(c: str):
     return F.lower(F.trim(F.col(c)))
@@ -40,7 +44,9 @@ def unseen_entries(existing: DataFrame, entries: DataFrame) -> DataFrame:
     landed row of the same file name.
 
     The entries are feed-sized and broadcast after a size check; the existing rows are
-    scanned once for equal rows and never shuffled for that test.
+    scanned once for equal rows and never shuffled for that test. An entry can only equal a
+    stored row of the same source file, so when the entries name few files the scan is
+    restricted to those files by a filter the Parquet reader pushes down.
     """
     # Window partitions treat nulls as equal, which the equality of entries needs; a group
     # here holds only copies of one entry.
@@ -49,6 +55,10 @@ def unseen_entries(existing: DataFrame, entries: DataFrame) -> DataFrame:
         .filter(F.col("file_id") == F.col("_first_file")).select(*HISTORY_COLUMNS)
     distinct_new = bounded_broadcast(new.distinct())
     h = existing.select(*HISTORY_COLUMNS)
+    files = distinct_new.select("source_file").distinct().limit(SOURCE_FILE_FILTER_LIMIT + 1).collect()
+    if len(files) <= SOURCE_FILE_FILTER_LIMIT:
+        h = h.filter(F.col("source_file").isin([r["source_file"] for r in files if r["source_file"] is not None])
+                     | (F.col("source_file").isNull() if any(r["source_file"] is None for r in files) else F.lit(False)))
     seen = h.join(distinct_new, _null_safe_on(h, distinct_new, HISTORY_COLUMNS), "inner") \
         .select(*[distinct_new[c] for c in HISTORY_COLUMNS]).distinct()
     return new.join(seen, _null_safe_on(new, seen, HISTORY_COLUMNS), "left_anti")
