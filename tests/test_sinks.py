@@ -75,10 +75,11 @@ def test_replayed_appends_add_nothing(spark, small_dir, tmp_path):
 
 
 def test_envelopes_round_trip(spark, small_dir):
+    before = set(entries(spark, "envelopes"))
     out = {(r["source"], r["run_stamp"]): r["batches"] for r in landing.envelope_landing(spark, small_dir).collect()}
     batches = landing.landed_batches(spark, small_dir)
     assert sum(out.values()) == batches.count()
-    root = entries(spark, "envelopes")[-1]
+    (root,) = set(entries(spark, "envelopes")) - before
     written = spark.read.json(root)
     assert written.count() == batches.count()
     assert all(k[0] == k[0].lower() for k in out)
