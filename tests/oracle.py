@@ -1,4 +1,4 @@
-"""Compare a query's result with its reference SQL run by DuckDB over the same tables."""
+"""Compare a query's result with its result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from marquee import plans
 SQL_DIR = Path(plans.__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import catalog, landing, routing, stores, views
-from tests.oracle import duck, normalized, reference_sql, spark_rows
+from tests.oracle import duck, normalized, result_sql, spark_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -134,7 +134,7 @@ def test_flat_item_table_matches_a_python_reading(spark, base):
 def test_skip_report_lists_the_unknown_batches(spark, base):
     con = duck(base)
     want = Counter((r[0], r[1], r[2]) for r in con.sql(
-        f"select c.file_id, c.batch_pos, c.skip_reason from ({reference_sql('classify_batches')}) c "
+        f"select c.file_id, c.batch_pos, c.skip_reason from ({result_sql('classify_batches')}) c "
         "where c.data_class = 'unknown'").fetchall())
     rep = routing.skip_report(spark, base).collect()
     assert Counter((r["file_id"], r["batch_pos"], r["reason"]) for r in rep) == want
@@ -148,7 +148,7 @@ def test_route_batches_follow_the_routing_table(spark, base):
              "platform_changes": ("PLATFORM_MASTER", "update", "imdb_id"),
              "social_signals": ("ABSTRACT_DATA", "append", "date"), "financial_data": ("ABSTRACT_DATA", "append", "date"),
              "news_events": ("ABSTRACT_DATA", "append", "date"), "unknown": ("SKIP", "skip", "")}
-    classes = {(r[0], r[1]): r[2] for r in duck(base).sql(reference_sql("classify_batches")).fetchall()}
+    classes = {(r[0], r[1]): r[2] for r in duck(base).sql(result_sql("classify_batches")).fetchall()}
     rows = routing.route_batches(spark, base).collect()
     assert len(rows) == len(classes)
     for r in rows:
@@ -160,11 +160,11 @@ def test_route_batches_follow_the_routing_table(spark, base):
 
 def test_signal_log_holds_the_signal_payloads(spark, base):
     con = duck(base)
-    payloads = reference_sql("landed_batches").replace(
+    payloads = result_sql("landed_batches").replace(
         "select file_id, file_name, batch_pos, shape, source, batch_type, record_count from counted",
         "select file_id, batch_pos, source, payload::varchar as payload from counted")
     want = {(r[0], r[1]): (r[2], r[3], json.loads(r[4])) for r in con.sql(
-        f"select c.file_id, c.batch_pos, c.data_class, b.source, b.payload from ({reference_sql('classify_batches')}) c "
+        f"select c.file_id, c.batch_pos, c.data_class, b.source, b.payload from ({result_sql('classify_batches')}) c "
         f"join ({payloads}) b using (file_id, batch_pos) "
         "where c.data_class in ('social_signals', 'financial_data', 'news_events')").fetchall()}
     got = stores.signal_log_append(spark, base).collect()
@@ -179,7 +179,7 @@ def test_signal_log_holds_the_signal_payloads(spark, base):
 def test_dispatch_counts_follow_routing(spark, base):
     want = Counter()
     recs = Counter()
-    for cls, target, batches, records in duck(base).sql(reference_sql("routing_distribution")).fetchall():
+    for cls, target, batches, records in duck(base).sql(result_sql("routing_distribution")).fetchall():
         want[target] += batches
         recs[target] += records
     got = {r["target"]: r for r in stores.dispatch_batches(spark, base).collect()}
