@@ -120,3 +120,26 @@ def canonicalize_columns(df: DataFrame, aliases: DataFrame) -> DataFrame:
         (F.col(cols[0]) if len(cols) == 1 else F.coalesce(*[F.col(c) for c in cols])).alias(name)
         for name, cols in targets.items()
     ])
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "row_pos",
+                  columns: list[str] | None = None) -> DataFrame:
+    """Every cell that differs between two snapshots of the catalog: (key, column_name,
+    old_value, new_value), values as text; a row present on one side only shows its non-null
+    cells against null.
+
+    The snapshots are joined once on ``key`` and each row emits only its differing cells, so
+    the wide tables are never unpivoted whole. Values compare null-safely in their own type
+    (NaN equals NaN).
+    """
+    cols = columns or [c for c in old.columns if c != key and c in new.columns]
+    o = old.select(key, *[F.col(c).alias(f"_o{i}") for i, c in enumerate(cols)])
+    n = new.select(key, *[F.col(c).alias(f"_n{i}") for i, c in enumerate(cols)])
+    j = o.join(n, key, "full")
+    cells = F.array_compact(F.array(*[
+        F.when(~F.col(f"_o{i}").eqNullSafe(F.col(f"_n{i}")), F.struct(
+            F.lit(c).alias("column_name"), F.col(f"_o{i}").cast("string").alias("old_value"),
+            F.col(f"_n{i}").cast("string").alias("new_value")))
+        for i, c in enumerate(cols)
+    ]))
+    return j.select(key, F.explode(cells).alias("c")).select(key, "c.column_name", "c.old_value", "c.new_value")

@@ -33,3 +33,12 @@ def test_combined_collection_tags_every_envelope(spark):
     assert [r["_source_category"] for r in rows] == ["news", "tmdb", "tmdb"]
     assert {(r["range_start"], r["range_end"], r["total_sources"]) for r in rows} == {("2026-01-08", "2026-01-15", 2)}
     assert rows[0]["category_id"] == "7" and rows[1]["category_id"] is None
+
+
+def test_snapshot_diff_lists_changed_cells_only(spark):
+    from marquee.operators.catalog import snapshot_diff
+    schema = "row_pos bigint, title string, score double"
+    old = spark.createDataFrame([(1, "a", float("nan")), (2, "b", 1.0), (3, "c", None)], schema)
+    new = spark.createDataFrame([(1, "a", float("nan")), (2, "b", 2.0), (4, "d", None)], schema)
+    got = sorted(tuple(r) for r in snapshot_diff(old, new).collect())
+    assert got == [(2, "score", "1.0", "2.0"), (3, "title", "c", None), (4, "title", None, "d")]
