@@ -72,6 +72,19 @@ def _no_hint(df: DataFrame) -> DataFrame:
     return df
 
 
+def _materialize_feeds(feeds: list[tuple[FeedSpec, DataFrame]]) -> tuple[list[tuple[FeedSpec, DataFrame]], int]:
+    """Compute all prepared feeds in one job: stacked (each row tagged with its feed) and
+    checkpointed once, then split back by tag into their own columns. Returns the feeds and
+    their total item count."""
+    stacked = None
+    for spec, feed in feeds:
+        tagged = feed.withColumn("_feed", F.lit(spec.source))
+        stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
+    stacked = materialize(stacked)
+    split = [(spec, stacked.filter(F.col("_feed") == spec.source).select(*feed.columns)) for spec, feed in feeds]
+    return split, stacked.count()
+
+
 # --- rule sets ---------------------------------------------------------------------------
 
 def tmdb_rules() -> FeedSpec:
@@ -308,8 +321,7 @@ def merge(catalog: DataFrame, feeds: list[tuple[FeedSpec, DataFrame]], imdb_mode
     # key set, the touched rows, the patch) holds at most one row per feed item, so one count
     # of the items bounds them all: below the limit they are broadcast and the catalog is
     # never shuffled; above it they take ordinary shuffle joins.
-    feeds = [(spec, materialize(feed)) for spec, feed in feeds]
-    n_items = sum(feed.count() for _, feed in feeds)
+    feeds, n_items = _materialize_feeds(feeds)
     side = F.broadcast if n_items <= row_limit(catalog.sparkSession) else _no_hint
     matched_all = []
     cands = []
