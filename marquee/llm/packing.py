@@ -9,6 +9,7 @@ pieces of each length and looks up the place the plan gives to that number.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -17,37 +18,28 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.chunks import ChunkMemo
+from marquee.llm.byte_pairs import PATTERN
 from marquee.llm.tables import stored, text_of
 from marquee.session import read_table
 
+# Strings that stand for one token wherever they occur in a text.
+SPECIAL = {"<|endoftext|>": 50256}
 PIECES = "piece int, start long, length long, ids_crc32 long"
 # Pieces of one length that are numbered by one task, about.
 NUMBERED_PER_TASK = 200_000
 
 
 @lru_cache(maxsize=2)
-def _memo(tokenizer_json: str) -> tuple:
-    from tokenizers import Tokenizer
+def _encoding(rank_file: bytes) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
-    tok = Tokenizer.from_str(tokenizer_json)
-    encode = lambda s: np.array(tok.encode(s, add_special_tokens=False).ids, "<u4").tobytes()
-    special = [t.content for t in tok.get_added_tokens_decoder().values()]
-    return encode, ChunkMemo(encode), special
 
-
-def token_bytes(tokenizer_json: str, text: str) -> bytes:
-    """Ids of a text as little-endian unsigned 32-bit numbers, special strings included."""
-    encode, memo, special = _memo(tokenizer_json)
-    if any(s in text for s in special):  # these may swallow white space beside them
-        return encode(text)
-    return b"".join(memo.pieces(text))
-
-
-def cut_documents(df: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
+def cut_documents(df: DataFrame, rank_path: str, capacity: int, end_id: int,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize every text, end it with ``end_id`` and cut it into pieces.
 
@@ -55,18 +47,18 @@ def cut_documents(df: DataFrame, tokenizer_path: str, capacity: int, end_id: int
     others are full. A null or empty text is one piece holding only ``end_id``. Returns the id,
     ``piece``, ``start``, ``length`` and the CRC-32 of the ids.
     """
-    tokenizer_json = Path(tokenizer_path).read_text()
-    end = np.array([end_id], "<u4").tobytes()
+    ranks = Path(rank_path).read_bytes()
 
     def cut(batches):
+        encode = _encoding(ranks).encode_to_numpy
         for batch in batches:
             rows: list[tuple] = []
             for k, text in enumerate(batch.column(1)):
-                ids = token_bytes(tokenizer_json, text.as_py()) + end
-                n = len(ids) // 4
+                ids = np.append(encode(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                n = len(ids)
                 starts = [0, *range(n % capacity or capacity, n, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                    rows.append((k, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b])))
+                    rows.append((k, piece, a, b - a, zlib.crc32(ids[a:b])))
             at, *columns = (np.array([r[c] for r in rows], np.int64) for c in range(5))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at)), pa.array(columns[0].astype(np.int32)),
@@ -143,13 +135,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> Dat
         .select(*pieces.columns, "sequence_id", "offset"))
 
 
-def pack_documents(df: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(df: DataFrame, rank_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenize, cut and pack the documents of ``df``: one row per piece with its place."""
-    return pack_pieces(stored(cut_documents(df, tokenizer_path, capacity, end_id), "pieces"), capacity)
+    return pack_pieces(stored(cut_documents(df, rank_path, capacity, end_id), "pieces"), capacity)
 
 
 def packed_sequences(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every piece of every document in sequences of at most 1024 tokens."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack_documents(read_table(spark, base, "documents", ["doc_id", "text"]),
-                          f"{folder}/byte_bpe_50k.json")
+                          f"{folder}/byte_bpe_50k.tiktoken")

@@ -61,7 +61,7 @@ def _library_ids(texts, name):
 
 
 def test_packing_places_every_token_once(spark, texts):
-    rows = packing.pack_documents(_docs(spark, texts), f"{FOLDER}/byte_bpe_50k.json", capacity=256).collect()
+    rows = packing.pack_documents(_docs(spark, texts), f"{FOLDER}/byte_bpe_50k.tiktoken", capacity=256).collect()
     ids = [x + [2] for x in _library_ids(texts, "byte_bpe_50k.json")]
     sequences, pieces = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -111,7 +111,7 @@ def test_counts_are_those_of_the_library_and_known_contents_are_not_encoded_agai
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = _docs(spark, [])
     assert byte_pairs.encode_texts(none, f"{FOLDER}/byte_bpe_multi_50k.tiktoken").count() == 0
-    assert packing.pack_documents(none, f"{FOLDER}/byte_bpe_50k.json").count() == 0
+    assert packing.pack_documents(none, f"{FOLDER}/byte_bpe_50k.tiktoken").count() == 0
     assert token_counts.count_tokens(none, f"{FOLDER}/word_bpe_49k.json", str(tmp_path / "c")).count() == 0
 
 
