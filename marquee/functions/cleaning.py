@@ -63,7 +63,7 @@ def imdb_strict(c: Column | str) -> Column:
     s = strip_ws(c)
     return (
         F.when(s.rlike(r"^tt.+"), s)
-        .when(s.rlike(r"^[0-9]+$"), imdb_from_digits(s))
+        .when(s.rlike(r"^[0-9]+\z"), imdb_from_digits(s))
         .otherwise(F.lit(None).cast("string"))
     )
 
@@ -75,10 +75,10 @@ def imdb_lenient(c: Column | str, truncate_floats: bool = False) -> Column:
     which is how numeric ids arriving from feeds are read.
     """
     c = col_of(c)
-    digits = F.regexp_extract(c, r"^([0-9]+)\.[0-9]*$", 1) if truncate_floats else None
-    out = F.when(c.rlike(r"^[0-9]+$"), imdb_from_digits(c))
+    digits = F.regexp_extract(c, r"^([0-9]+)\.[0-9]*\z", 1) if truncate_floats else None
+    out = F.when(c.rlike(r"^[0-9]+\z"), imdb_from_digits(c))
     if truncate_floats:
-        out = out.when(c.rlike(r"^[0-9]+\.[0-9]*$"), imdb_from_digits(digits))
+        out = out.when(c.rlike(r"^[0-9]+\.[0-9]*\z"), imdb_from_digits(digits))
     return out.otherwise(c)
 
 
@@ -93,7 +93,7 @@ def imdb_catalog_key_padded(c: Column | str) -> Column:
     s = strip_ws(c)
     return (
         F.when(is_empty(c), F.lit(None).cast("string"))
-        .when(s.rlike(r"^[0-9]+$"), imdb_from_digits(s))
+        .when(s.rlike(r"^[0-9]+\z"), imdb_from_digits(s))
         .otherwise(s)
     )
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August",
           "September", "October", "November", "December"]
 
-# Day of one or two digits, white space, a month name, white space, a four-digit year.
-WRITTEN_DATE = r"(\d{1,2})\s+(" + "|".join(MONTHS) + r")\s+(\d{4})"
+# Day of one or two digits, white space of any kind (pages use no-break blanks), a month name,
+# white space, a four-digit year.
+WRITTEN_DATE = r"(\d{1,2})\p{IsWhite_Space}+(" + "|".join(MONTHS) + r")\p{IsWhite_Space}+(\d{4})"
 
 # The yyyyMMdd_HHmmss stamp inside a landed file name.
 NAME_STAMP = r"(\d{8}_\d{6})"

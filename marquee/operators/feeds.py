@@ -123,7 +123,8 @@ def ranking_entries(batches: DataFrame) -> DataFrame:
     entry = F.when(vis_object(inner), inner).otherwise(F.col("item"))
     ents = items.withColumn("entry", entry).filter(vis_object("entry"))
     e = F.col("entry")
-    imdb_text = vget(e, "$.imdb_id", "string")
+    imdb_id = F.variant_get(e, "$.imdb_id", "variant")
+    imdb_text = F.when(F.schema_of_variant(imdb_id) == "STRING", vget(e, "$.imdb_id", "string"))
     return ents.select(
         *keep, "item_pos",
         vget(e, "$.id", "string").alias("flixpatrol_id"),
@@ -186,12 +187,16 @@ def service_name(service: Column) -> Column:
 
 
 def availability_changes(batches: DataFrame) -> DataFrame:
-    """Availability changes of ``new_shows`` batches, each resolved to its show: the change's
+    """Resolved changes of the availability source's ``new_shows`` batches."""
+    return resolve_changes(batches.filter(_lower_source("streaming_availability") & (F.col("batch_type") == "new_shows")))
+
+
+def resolve_changes(batches: DataFrame) -> DataFrame:
+    """Availability changes of the given batches, each resolved to its show: the change's
     inline ``show``, else ``payload.shows[showId]`` of the same batch. Changes without a show
     or without an IMDb id are dropped."""
     keep = ["file_id", "file_name", "modified_at", "batch_pos", "country"]
-    b = batches.filter(_lower_source("streaming_availability") & (F.col("batch_type") == "new_shows"))
-    b = b.withColumn("shows_map", vget("payload", "$.shows", "map<string,variant>"))
+    b = batches.withColumn("shows_map", vget("payload", "$.shows", "map<string,variant>"))
     ex = b.select(*keep, "shows_map",
                   F.posexplode(F.coalesce(vget("payload", "$.changes", "array<variant>"),
                                           _no_items())).alias("change_pos", "ch"))
@@ -258,12 +263,12 @@ def chart_entries(batches: DataFrame) -> DataFrame:
     )
 
 
-def flat_items(batches: DataFrame, cap: int = 100) -> DataFrame:
+def flat_items(batches: DataFrame, cap: int | None = None, raw_chars: int | None = None) -> DataFrame:
     """The common nine-column item table over every source.
 
     Items are ``payload.results``, else ``payload.data``, else the payload when it is an
-    array; the first ``cap`` items of each batch are taken and non-objects dropped after.
-    A field falls back only when its key is absent.
+    array; non-objects are dropped. ``cap`` takes only the first items of each batch and
+    ``raw_chars`` shortens ``raw_data``; without them everything is kept. A field falls back only when its key is absent.
     """
     p = F.col("payload")
     items = F.coalesce(vget(p, "$.results", "array<variant>"), vget(p, "$.data", "array<variant>"),
@@ -278,7 +283,8 @@ def flat_items(batches: DataFrame, cap: int = 100) -> DataFrame:
     )
     ex = b.select(*keep, "item_source", "item_type",
                   F.posexplode(F.coalesce(F.col("items"), _no_items())).alias("item_pos", "item"))
-    ex = ex.filter((F.col("item_pos") < cap) & vis_object("item"))
+    ex = ex.filter(vis_object("item") if cap is None else (F.col("item_pos") < cap) & vis_object("item"))
+    raw = F.to_json("item")
     it = F.col("item")
 
     def year_of(k: str) -> Column:
@@ -295,7 +301,7 @@ def flat_items(batches: DataFrame, cap: int = 100) -> DataFrame:
         year.alias("year"),
         vfirst_present(it, ["popularity", "vote_count"], "double", F.lit(0.0)).alias("popularity"),
         vfirst_present(it, ["vote_average", "imdb_score"], "double", F.lit(0.0)).alias("rating"),
-        F.substring(F.to_json(it), 1, 2000).alias("raw_data"),
+        (raw if raw_chars is None else F.substring(raw, 1, raw_chars)).alias("raw_data"),
     )
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from marquee.functions.cleaning import (
     EMPTY_TOKENS, imdb_strict, is_empty, strip_ws,
 )
-from marquee.session import bounded_broadcast, materialize, row_limit
+from marquee.session import bounded_broadcast, fits_broadcast, materialize
 
 OVERWRITE = "overwrite"
 FILL = "fill"
@@ -72,17 +72,17 @@ def _no_hint(df: DataFrame) -> DataFrame:
     return df
 
 
-def _materialize_feeds(feeds: list[tuple[FeedSpec, DataFrame]]) -> tuple[list[tuple[FeedSpec, DataFrame]], int]:
+def _materialize_feeds(feeds: list[tuple[FeedSpec, DataFrame]]) -> tuple[list[tuple[FeedSpec, DataFrame]], bool]:
     """Compute all prepared feeds in one job: stacked (each row tagged with its feed) and
     checkpointed once, then split back by tag into their own columns. Returns the feeds and
-    their total item count."""
+    whether all of them together are small enough to be broadcast."""
     stacked = None
     for spec, feed in feeds:
         tagged = feed.withColumn("_feed", F.lit(spec.source))
         stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
     stacked = materialize(stacked)
     split = [(spec, stacked.filter(F.col("_feed") == spec.source).select(*feed.columns)) for spec, feed in feeds]
-    return split, stacked.count()
+    return split, fits_broadcast(stacked)
 
 
 # --- rule sets ---------------------------------------------------------------------------
@@ -318,11 +318,11 @@ def merge(catalog: DataFrame, feeds: list[tuple[FeedSpec, DataFrame]], imdb_mode
     schema = catalog.schema
     keys = catalog_keys(catalog, imdb_mode, tokens)
     # Feeds are materialized so each is parsed once. Every side table of the merge (a feed's
-    # key set, the touched rows, the patch) holds at most one row per feed item, so one count
-    # of the items bounds them all: below the limit they are broadcast and the catalog is
+    # key set, the touched rows, the patch) holds at most one row per feed item, so the
+    # size of the feeds bounds them all: below the limit they are broadcast and the catalog is
     # never shuffled; above it they take ordinary shuffle joins.
-    feeds, n_items = _materialize_feeds(feeds)
-    side = F.broadcast if n_items <= row_limit(catalog.sparkSession) else _no_hint
+    feeds, small = _materialize_feeds(feeds)
+    side = F.broadcast if small else _no_hint
     matched_all = []
     cands = []
     for spec, feed in feeds:

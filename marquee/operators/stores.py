@@ -26,7 +26,7 @@ class UpsertResult:
 def title_records(classified: DataFrame) -> DataFrame:
     """TMDB items of batches classed title_metadata or trending_data."""
     b = classified.filter(F.col("data_class").isin("title_metadata", "trending_data"))
-    return fx.tmdb_items(b).filter(F.col("tmdb_id") >= 1)
+    return fx.tmdb_items(b).filter(F.col("tmdb_id") != 0)
 
 
 def upsert_titles(catalog: DataFrame, records: DataFrame) -> UpsertResult:
@@ -66,7 +66,8 @@ def upsert_titles(catalog: DataFrame, records: DataFrame) -> UpsertResult:
     base_pos = F.lit(-1 if top is None else top).cast("bigint")
     unknown = matched.filter(F.col("owner_row").isNull())
     new_rows = unknown.select(
-        (base_pos + F.col("tmdb_id")).alias("row_pos"),
+        # Twice the size of the id, less one if positive: different for every id and above 0.
+        (base_pos + 2 * F.abs("tmdb_id") - F.when(F.col("tmdb_id") > 0, 1).otherwise(0)).alias("row_pos"),
         "tmdb_id",
         F.col("_latest.title").alias("title"),
         F.col("_latest.premiere").alias("premiere_date"),

@@ -53,8 +53,9 @@ def late_landed_files(spark: SparkSession, base: str) -> DataFrame:
     f = read_table(spark, base, "landed_files", ["file_id", "file_name", "modified_at"])
     t = f.select("file_id", "file_name", name_time(F.col("file_name")).alias("name_time"),
                  F.col("modified_at").cast("timestamp_ntz").alias("modified_at"))
-    delay = (F.unix_micros(F.col("modified_at").cast("timestamp")) -
-             F.unix_micros(F.col("name_time").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # Parts of the interval between the two wall-clock times, which no clock change shifts.
+    part = lambda unit: F.expr(f"cast(extract({unit} from modified_at - name_time) as double)")
+    delay = part("day") * 24 + part("hour") + part("minute") / 60 + part("second") / 3600
     return t.filter(F.col("name_time").isNotNull()).withColumn("delay_hours", delay) \
         .filter(F.col("delay_hours") > 24)
 
@@ -133,8 +134,9 @@ def combined_collection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flat_item_table(spark: SparkSession, base: str, export: bool = True) -> DataFrame:
-    """The common nine-column item table over every source, exported to Parquet and CSV."""
-    items = fx.flat_items(_batches(spark, base))
+    """The common nine-column item table over every source, exported to Parquet and CSV:
+    the first 100 items of each batch, with the first 2,000 characters of their text."""
+    items = fx.flat_items(_batches(spark, base), cap=100, raw_chars=2000)
     if not export:
         return items
     written = sinks.export_table(items, run_folder(spark, "item_table"), ["parquet", "csv", "csv_slim"],

@@ -46,31 +46,55 @@ def title_upsert(spark: SparkSession, base: str, write: bool = True,
     return out.select(*columns) if columns else out
 
 
+def _landed_id(spark: SparkSession, base: str) -> str:
+    """Id of the landed files a job reads, under which it files what it appends."""
+    return sinks.content_id(read_table(spark, base, "landed_files", ["file_id", "file_name", "modified_at"]))
+
+
 def viewership_append(spark: SparkSession, base: str, store: str | None = None,
-                      batch_id: str = "viewership") -> DataFrame:
+                      batch_id: str | None = None) -> DataFrame:
     """Append ranking-feed viewership records to the views store, partitioned by source and
-    collection day; a replayed ``batch_id`` adds nothing. Returns the store's rows."""
+    collection day. ``batch_id`` defaults to an id of the landed files, so a replay of the same
+    files adds nothing and other files always do. Returns the appended rows."""
+    batch_id = batch_id or _landed_id(spark, base)
     store = store or run_folder(spark, "views_store")
     recs = st.viewership_records(_classified(spark, base))
     sinks.append_partitioned(recs, store, ["source", "collection_date"], batch_id=batch_id)
-    return spark.read.parquet(store).filter(F.col("batch_id") == batch_id).select(
+    return sinks.read_store(recs, store, batch_id).select(
         *st.VIEWERSHIP_COLUMNS[:-1], F.col("collection_date").cast("date").cast("string").alias("collection_date"))
 
 
 def signal_log_append(spark: SparkSession, base: str, store: str | None = None, as_of: str = AS_OF,
-                      batch_id: str = "signals") -> DataFrame:
+                      batch_id: str | None = None) -> DataFrame:
     """Wrap social, financial and news batches as signal records and append them to the
-    signal log partitioned by signal type. Returns the appended records."""
+    signal log partitioned by signal type; ``batch_id`` as for ``viewership_append``. Returns
+    the appended records."""
+    batch_id = batch_id or _landed_id(spark, base)
     store = store or run_folder(spark, "signal_log")
     recs = st.signal_records(_classified(spark, base), as_of)
     sinks.append_partitioned(recs, store, ["signal_type"], batch_id=batch_id)
-    return spark.read.parquet(store).filter(F.col("batch_id") == batch_id).select(
+    return sinks.read_store(recs, store, batch_id).select(
         "file_id", "batch_pos", "signal_type", "source", "signal_time", "data")
 
 
+def unwritten_batches(routed: DataFrame) -> DataFrame:
+    """Routed batches that no writer of their target takes: for the catalog all but TMDB title
+    lists, for the country lookup all but country payloads."""
+    source, kind = F.lower("source"), F.col("batch_type")
+    taken = (
+        F.when(F.col("target") == "BFD", (source == "tmdb") & ~kind.contains("genres"))
+        .when(F.col("target") == "COMPONENTS", (source == "streaming_availability") & (kind == "countries"))
+        .otherwise(F.lit(True)))
+    return routed.filter(~taken).select("file_id", "file_name", "batch_pos", "source", "batch_type", "data_class", "record_count",
+                                        F.to_json("element").alias("envelope"), "target")
+
+
 def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> DataFrame:
     """Route every batch to its store and write each store; per target the batches, the
-    router's record counts and the rows the store gained or changed (null on a dry run)."""
+    router's record counts and the rows the store gained or changed (null on a dry run).
+
+    Batches that their target has no reader for are kept whole in the ``unwritten`` table of
+    the run, by target, so no routed batch is lost."""
     routed = _classified(spark, base).persist()
     counts = routed.groupBy("target").agg(F.count("*").alias("batches"),
                                           F.sum("record_count").cast("bigint").alias("records"))
@@ -82,12 +106,12 @@ def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> D
     views = st.viewership_records(routed.filter(F.col("target") == "VIEWS_TRAINING"))
     lookup = av.merge_lookup(read_table(spark, base, "country_services"),
                              av.country_payload_services(routed.filter(F.col("target") == "COMPONENTS")))
-    entries = av.history_entries(fx.availability_changes(routed.filter(F.col("target") == "PLATFORM_MASTER")))
+    entries = av.history_entries(fx.resolve_changes(routed.filter(F.col("target") == "PLATFORM_MASTER")))
     stored = read_table(spark, base, "availability_history")
     # The entries the history gains are feed-sized; cached, they give the written count
     # without counting the whole history before and after.
     added = av.unseen_entries(stored, entries).persist()
-    history = av.with_first_titles(stored, added)
+    history = stored.select(*av.HISTORY_COLUMNS).unionByName(added.select(*av.HISTORY_COLUMNS))
     signals = st.signal_records(routed.filter(F.col("target") == "ABSTRACT_DATA"), AS_OF)
     skipped = routed.filter(F.col("target") == "SKIP").select(
         "file_id", "file_name", "batch_pos", "source", "batch_type", "skip_reason", "record_count")
@@ -98,7 +122,7 @@ def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> D
         c = up.counts.first()
         written["BFD"] = int(c["new_titles"] + c["updated_titles"])
         sinks.append_partitioned(views, f"{folder}/VIEWS_TRAINING", ["source", "collection_date"])
-        written["VIEWS_TRAINING"] = spark.read.parquet(f"{folder}/VIEWS_TRAINING").count()
+        written["VIEWS_TRAINING"] = sinks.read_store(views, f"{folder}/VIEWS_TRAINING").count()
         old_lookup = read_table(spark, base, "country_services").select(
             av.norm("country_code").alias("country_code"), av.norm("service_id").alias("service_id"),
             "service_name")
@@ -108,7 +132,8 @@ def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> D
         history.write.mode("errorifexists").parquet(f"{folder}/PLATFORM_MASTER")
         written["PLATFORM_MASTER"] = added.count()
         sinks.append_partitioned(signals, f"{folder}/ABSTRACT_DATA", ["signal_type"])
-        written["ABSTRACT_DATA"] = spark.read.parquet(f"{folder}/ABSTRACT_DATA").count()
+        written["ABSTRACT_DATA"] = sinks.read_store(signals, f"{folder}/ABSTRACT_DATA").count()
+        unwritten_batches(routed).write.mode("errorifexists").partitionBy("target").parquet(f"{folder}/unwritten")
         skipped.write.mode("errorifexists").parquet(f"{folder}/SKIP")
         written["SKIP"] = spark.read.parquet(f"{folder}/SKIP").count()
     # At most one row per target: the report is gathered before the cached batches are
@@ -129,7 +154,7 @@ def routing_data_gains(spark: SparkSession, base: str) -> DataFrame:
     up = st.upsert_titles(catalog, st.title_records(routed.filter(F.col("target") == "BFD")))
     views = st.viewership_records(routed.filter(F.col("target") == "VIEWS_TRAINING"))
     countries = av.country_payload_services(routed.filter(F.col("target") == "COMPONENTS"))
-    entries = av.history_entries(fx.availability_changes(routed.filter(F.col("target") == "PLATFORM_MASTER")))
+    entries = av.history_entries(fx.resolve_changes(routed.filter(F.col("target") == "PLATFORM_MASTER")))
     added = av.unseen_entries(read_table(spark, base, "availability_history"), entries)
     signals = st.signal_records(routed.filter(F.col("target") == "ABSTRACT_DATA"), AS_OF)
     gains = single_row(

@@ -84,13 +84,14 @@ def title_views_vs_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def view_facts_append(spark: SparkSession, base: str, store: str | None = None,
-                      batch_id: str = "view_facts") -> DataFrame:
+                      batch_id: str | None = None) -> DataFrame:
     """Append the view facts with present views to a fact store partitioned by week end,
-    keyed by title, country and platform. An append tagged with an already stored
-    ``batch_id`` is skipped, so a replay adds nothing. Returns the rows stored per week."""
+    keyed by title, country and platform. ``batch_id`` defaults to an id of the facts
+    themselves: a replay adds nothing, other facts always do. Returns the rows stored per week."""
     store = store or run_folder(spark, "view_fact_store")
-    sinks.append_partitioned(vw.stored_facts(_views(spark, base)), store, ["period_end"], batch_id=batch_id)
-    return spark.read.parquet(store).groupBy(F.col("period_end").cast("date").alias("period_end")) \
+    facts = vw.stored_facts(_views(spark, base))
+    sinks.append_partitioned(facts, store, ["period_end"], batch_id=batch_id or sinks.content_id(facts))
+    return sinks.read_store(facts, store).groupBy(F.col("period_end").cast("date").alias("period_end")) \
         .agg(F.count("*").alias("rows"))
 
 

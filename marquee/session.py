@@ -8,9 +8,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows up to which a derived side table is broadcast after it has been counted.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Bytes of its values, about, up to which it is.
+BROADCAST_BYTE_LIMIT = 64_000_000
 
 
 def build_session(app: str = "marquee", master: str | None = None,
@@ -95,16 +98,35 @@ def row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("marquee.broadcast.rowLimit", str(BROADCAST_ROW_LIMIT)))
 
 
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Number of rows of ``df`` and about how many bytes their values take."""
+    def width(field: T.StructField):
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return F.octet_length(field.name)
+        nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
+        return F.octet_length(F.to_json(F.struct(field.name))) if nested else F.lit(8)
+
+    total = sum((F.coalesce(width(f), F.lit(0)).cast("long") for f in df.schema), F.lit(0).cast("long"))
+    rows, size = df.agg(F.count("*"), F.sum(total)).first()
+    return rows, size or 0
+
+
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether the stored table ``df`` is small enough, in rows and bytes, to be broadcast."""
+    rows, size = measure(df)
+    return rows <= (row_limit(df.sparkSession) if limit is None else limit) and size <= BROADCAST_BYTE_LIMIT
+
+
 def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above ``limit`` rows it is left to a shuffle join.
+    """Broadcast ``df`` only after measuring it; above ``limit`` rows or ``BROADCAST_BYTE_LIMIT``
+    it is left to a shuffle join.
 
     Use for side tables whose size follows a feed rather than the catalog, so the bound is
     checked on the real data instead of assumed. The table is materialized before it is
     counted, so the count and the join compute it once.
     """
     df = materialize(df)
-    limit = row_limit(df.sparkSession) if limit is None else limit
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if fits_broadcast(df, limit) else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

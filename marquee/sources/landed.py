@@ -15,6 +15,8 @@ Parallelism follows the number of files: each file is one row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,8 +70,16 @@ def file_prefix(file_name: Column) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``doc``: the parsed body, null when the body is empty or not valid JSON."""
-    return files.withColumn("doc", F.try_parse_json(F.col("body")))
+    """Add ``doc``: the parsed body, null when the body is empty or not valid JSON.
+
+    The parser stops after the first document, so the body is parsed as the only element of an
+    array; text after the document then makes it invalid. Repeated keys are valid JSON, and the
+    last one holds.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    only = F.variant_get(whole, "$[1]", "variant").isNull()
+    return files.withColumn("doc", F.when(only, F.variant_get(whole, "$[0]", "variant")))
 
 
 def quarantine(files: DataFrame) -> DataFrame:
@@ -210,22 +220,11 @@ def rows_by_id(files: DataFrame, ranks: dict[int, int], rank_col: str = "name_ra
 
 def newest_files_by_prefix(files: DataFrame, wanted: dict[str, int]) -> dict[str, DataFrame]:
     """Landed rows of the newest file names for several prefixes at once: ``wanted`` maps a
-    name prefix to how many distinct names to keep. One pass over the narrow
-    (file_id, file_name) projection ranks the names of every prefix; only the chosen ids
+    name prefix to how many distinct names to keep. Each prefix is a distributed top-n over the
+    narrow (file_id, file_name) projection, all in one job; only the chosen ids
     (at most the sum of the counts) come back to the driver."""
-    prefix = F.when(F.lit(False), F.lit(None).cast("string"))
-    for p in wanted:
-        prefix = prefix.when(F.col("file_name").startswith(p), F.lit(p))
-    named = files.select("file_id", "file_name", prefix.alias("prefix")).filter(F.col("prefix").isNotNull())
-    first_row = named.groupBy("prefix", "file_name").agg(F.min("file_id").alias("file_id"))
-    limit = F.when(F.lit(False), F.lit(None).cast("int"))
-    for p, n in wanted.items():
-        limit = limit.when(F.col("prefix") == p, F.lit(n))
-    w = Window.partitionBy("prefix").orderBy(F.col("file_name").desc())
-    # Distinct file names per prefix are few (one per landed file), so ranking them whole
-    # per prefix is cheap next to the bodies, which are never touched here.
-    chosen = first_row.withColumn("name_rank", F.row_number().over(w)).filter(F.col("name_rank") <= limit) \
-        .select("prefix", "file_id", "name_rank").collect()
+    newest = [newest_names(files, p, n).select(F.lit(p).alias("prefix"), "file_id", "name_rank") for p, n in wanted.items()]
+    chosen = reduce(DataFrame.union, newest).collect() if newest else []
     return {p: rows_by_id(files, {r["file_id"]: r["name_rank"] for r in chosen if r["prefix"] == p})
             for p in wanted}
 

@@ -21,19 +21,15 @@ def land_envelopes(batches: DataFrame, target: str) -> DataFrame:
     from the landed lines.
     """
     lines = batches.select(
+        F.to_json(F.col("element")).alias("value"),
         F.lower(F.col("source")).alias("source"),
         name_stamp(F.col("file_name")).alias("run_stamp"),
-        F.col("batch_type"),
-        F.col("file_name"),
-        F.col("batch_pos"),
-        F.to_json(F.col("element")).alias("envelope"),
-    )
-    lines.write.mode("errorifexists").partitionBy("source", "run_stamp").json(target)
-    landed = lines.sparkSession.read.json(target)
-    if not landed.columns:
-        return lines.sparkSession.createDataFrame([], "source string, run_stamp string, batches bigint")
-    return landed.groupBy("source", F.col("run_stamp").cast("string").alias("run_stamp")) \
-        .agg(F.count("*").alias("batches"))
+    ).hint("rebalance", "source", "run_stamp")
+    lines.write.mode("errorifexists").partitionBy("source", "run_stamp").text(target)
+    landed = lines.sparkSession.read.text(target)
+    if "source" not in landed.columns:  # nothing landed, so there are no partitions
+        landed = landed.withColumns({"source": F.lit(""), "run_stamp": F.lit("")})
+    return landed.groupBy("source", F.col("run_stamp").cast("string").alias("run_stamp")).agg(F.count("*").alias("batches"))
 
 
 def export_table(df: DataFrame, target: str, formats: list[str], slim_drop: list[str] | None = None) -> dict:
@@ -65,31 +61,38 @@ def export_table(df: DataFrame, target: str, formats: list[str], slim_drop: list
     return out
 
 
-# Hash buckets per partition value when appending: each partition folder gets at most this
-# many files per append, and no task holds a whole partition value (a hot week or source).
-APPEND_BUCKETS = 16
+def content_id(df: DataFrame) -> str:
+    """An id for the rows of ``df``, whatever their order: their number and a combined hash."""
+    n, mixed, total = df.select(F.xxhash64(*df.columns).alias("h")).agg(
+        F.count("*"), F.bit_xor("h"), F.sum(F.pmod("h", F.lit(2**31)))).first()
+    return f"{n}-{(mixed or 0) & (2**64 - 1):016x}-{total or 0:x}"
 
 
 def append_partitioned(df: DataFrame, target: str, partition_by: list[str], fmt: str = "parquet",
-                       batch_id: str | None = None, buckets: int = APPEND_BUCKETS) -> None:
+                       batch_id: str | None = None) -> None:
     """Append ``df`` to a store partitioned by ``partition_by``.
 
-    Rows are first shuffled by the partition columns and a hash bucket of the other columns,
-    so each partition value is written by at most ``buckets`` tasks (few, large files)
-    instead of by every input task. With ``batch_id`` the rows are tagged with it and any
-    earlier append of the same batch is skipped, so a replayed micro-batch adds nothing twice.
+    Rows are first gathered by partition, so each gets few, large files; adaptive execution
+    splits a partition value that is too large for one task. With ``batch_id`` the rows are
+    filed under it as the last partition column and an earlier append of the same batch is left
+    alone, so a replay adds nothing twice and is recognised without reading the store's rows.
     """
     spark = df.sparkSession
-    rest = [F.col(c) for c in df.columns if c not in partition_by]
-    if buckets and rest:
-        df = df.repartition(*[F.col(c) for c in partition_by], F.pmod(F.xxhash64(*rest), F.lit(buckets)))
     if batch_id is not None:
-        df = df.withColumn("batch_id", F.lit(batch_id))
+        df, partition_by = df.withColumn("batch_id", F.lit(batch_id)), [*partition_by, "batch_id"]
         if path_exists(spark, target) and \
-                not spark.read.format(fmt).load(target).filter(F.col("batch_id") == batch_id).isEmpty():
+                not spark.read.schema(df.schema).format(fmt).load(target).filter(F.col("batch_id") == batch_id).isEmpty():
             return
-    writer = df.write.mode("append").partitionBy(*partition_by)
+    writer = df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
     if fmt == "csv":
         writer.option("header", True).csv(target)
     else:
         writer.format(fmt).save(target)
+
+
+def read_store(like: DataFrame, target: str, batch_id: str | None = None) -> DataFrame:
+    """Rows of a Parquet store with the columns of ``like``, which was appended to it; empty
+    when nothing was. ``batch_id`` restricts them to one append."""
+    schema = like.schema if batch_id is None else like.withColumn("batch_id", F.lit("")).schema
+    rows = like.sparkSession.read.schema(schema).parquet(target)
+    return rows if batch_id is None else rows.filter(F.col("batch_id") == batch_id).drop("batch_id")
