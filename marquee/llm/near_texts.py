@@ -28,8 +28,6 @@ WORDS, THRESHOLD = 5, 0.8
 # A pair at the threshold shares a band with probability 1 - (1 - 0.8**5)**24 > 0.9999.
 BANDS, BAND_ROWS = 24, 5
 SIZE = BANDS * BAND_ROWS
-# Estimates from signatures scatter by 0.037 at the threshold; pairs four times that below it are passed over.
-ESTIMATE = THRESHOLD - 0.15
 # Texts of one bucket that are compared with as many others by one task.
 BLOCK = 1000
 MEMO_WORDS = 500_000
@@ -116,40 +114,60 @@ def _sign(batches):
                  pa.array([s.tobytes() for s in found], pa.binary())], names=["id", "content", "signature"])
 
 
-def similarity(a: str, b: str) -> float:
-    """Weighted Jaccard similarity of the shingle multisets of two texts."""
-    (ha, ca), (hb, cb) = shingles(a), shingles(b)
+def _bags(batches):
+    """Shingles and counts of every text as packed numbers."""
+    for batch in batches:
+        bags = [shingles(t.as_py()) for t in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array([b[k].tobytes() for b in bags], pa.binary()) for k in (0, 1))],
+            names=["id", "hashes", "counts"])
+
+
+def _unpacked(column, kind) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in column.to_pylist()]
+
+
+def similarity(ha: np.ndarray, ca: np.ndarray, hb: np.ndarray, cb: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two multisets given by distinct hashes and their counts."""
     _, ia, ib = np.intersect1d(ha, hb, assume_unique=True, return_indices=True)
     both = int(np.minimum(ca[ia], cb[ib]).sum())
     return both / max(1, int(ca.sum() + cb.sum()) - both)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts reach the threshold, written once."""
     @F.arrow_udf("double")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
-
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    return stored(both.where(similar("text_a", "text_b") >= THRESHOLD).select("a", "b"), "near_links")
-
-
-def _alike(table: pa.Table) -> pa.Table:
-    """Pairs of one cell in different classes whose signatures agree often enough."""
-    ids, classes, row = (table.column(c).to_numpy() for c in ("id", "component_id", "is_row"))
-    sign = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, SIZE)
-    same = bool(table.column("same")[0].as_py())
-    found_a, found_b = [], []
-    others = np.flatnonzero(row if same else ~row)
-    for k in np.flatnonzero(row):
-        at = others[(classes[others] != classes[k]) & ((ids[others] > ids[k]) | (not same))]
-        at = at[(sign[at] == sign[k]).mean(axis=1) >= ESTIMATE]
-        found_a.append(np.minimum(ids[at], ids[k]))
-        found_b.append(np.maximum(ids[at], ids[k]))
-    none = np.empty(0, np.int64)
-    return pa.table({"a": np.concatenate([none, *found_a]), "b": np.concatenate([none, *found_b])})
+    def similar(ha: pa.Array, ca: pa.Array, hb: pa.Array, cb: pa.Array) -> pa.Array:
+        columns = _unpacked(ha, U), _unpacked(ca, np.int64), _unpacked(hb, U), _unpacked(cb, np.int64)
+        return pa.array([similarity(*x) for x in zip(*columns)], pa.float64())
+
+    both = pairs.join(bags.toDF("a", "ha", "ca"), "a").join(bags.toDF("b", "hb", "cb"), "b")
+    return stored(both.where(similar("ha", "ca", "hb", "cb") >= THRESHOLD).select("a", "b"), "near_links")
+
+
+def _links_between_classes(table: pa.Table) -> pa.Table:
+    """Links that connect the classes of one cell: enough to join them, not all there are."""
+    ids, classes = (table.column(c).to_numpy() for c in ("id", "component_id"))
+    hashes, counts = _unpacked(table.column("hashes"), U), _unpacked(table.column("counts"), np.int64)
+    starts = np.cumsum([0, *map(len, hashes)])
+    _, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    counts = np.concatenate(counts)
+    totals = np.add.reduceat(counts, starts[:-1])
+    mine = np.zeros(at.max() + 1, np.int64)
+    names, number = np.unique(classes, return_inverse=True)
+    head, found = np.arange(len(names)), []
+    # Of two classes at most one is the largest, so its texts need not be taken up themselves.
+    for k in np.flatnonzero(number != np.bincount(number).argmax()):
+        span = slice(starts[k], starts[k + 1])
+        mine[at[span]] = counts[span]
+        both = np.add.reduceat(np.minimum(counts, mine[at]), starts[:-1])
+        mine[at[span]] = 0
+        near = np.flatnonzero((both >= THRESHOLD * (totals + totals[k] - both)) & (head[number] != head[number[k]]))
+        for other in near[np.unique(head[number[near]], return_index=True)[1]]:
+            found.append((ids[k], ids[other]))
+            head[head == head[number[other]]] = head[number[k]]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,8 +178,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Texts with equal shingles are one class from the start. In each bucket of texts sharing a
     band, all are first compared with the one that shares most bands overall, which joins a
-    cluster of copies in linear work. What a bucket still holds apart is compared in blocks by
-    signature, and only pairs that look similar enough are verified on their texts.
+    cluster of copies in linear work. Where a bucket still holds several classes, these are
+    compared in blocks, which give only the links that join classes.
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     signed = stored(docs.mapInArrow(_sign, "id long, content binary, signature binary"), "signatures")
@@ -175,13 +193,14 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     buckets = stored(keys.join(sizes, ["band", "key"]), "buckets")
 
     shared = buckets.groupBy("id").agg(F.sum("size").alias("shared"))
-    texts = stored(with_ids(docs, shared.select("id"), "id").dropDuplicates(["id"]), "candidate_texts")
+    bags = with_ids(docs, shared.select("id"), "id").mapInArrow(_bags, "id long, hashes binary, counts binary")
+    bags = stored(bags.dropDuplicates(["id"]), "candidate_shingles")
     lead = F.max(F.struct("shared", -F.col("id"))).alias("lead")
     ranked = buckets.join(shared, "id")
     leads = ranked.groupBy("band", "key").agg(lead).select("band", "key", (-F.col("lead")["col2"]).alias("lead"))
     pairs = buckets.join(leads, ["band", "key"]).where("id != lead").select(
         F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
-    links = _verified(pairs, texts)
+    links = _verified(pairs, bags)
 
     # Buckets of two are settled; others may hold links between texts their lead does not reach.
     joined = components(links, "a", "b").withColumnRenamed("node", "id")
@@ -194,12 +213,10 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     cells = (
         open_rows.join(apart, ["band", "key"]).withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .join(reps.dropDuplicates(["id"]).select("id", "signature"), "id")
-        .select("band", "key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"),
-                "id", "component_id", "signature", (F.col("mine") <= F.col("other")).alias("is_row"),
-                (F.col("mine") == F.col("other")).alias("same")))
-    more = cells.groupBy("band", "key", "i", "j").applyInArrow(_alike, "a long, b long").distinct()
-    links = links.union(_verified(more, texts))
+        .select("band", "key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "id", "component_id")
+        .join(bags, "id"))
+    more = cells.groupBy("band", "key", "i", "j").applyInArrow(_links_between_classes, "a long, b long")
+    links = links.union(stored(more, "joining_links"))
 
     groups = components(links, "a", "b").withColumnRenamed("node", "rep")
     member = signed.select("id", "content").join(classes, "content").join(groups, "rep", "left").select(
