@@ -22,13 +22,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.chunks import ChunkMemo
+from marquee.llm.chunks import MEMO_CHARS, ChunkMemo
 from marquee.llm.tables import text_of
 from marquee.session import read_table
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merged pre-tokens that are remembered, at most.
+MEMO_PIECES = 300_000
+
 
 class PerfectHash:
     """Minimal perfect hash over the vocabulary: n keys in n slots, one probe per lookup.
@@ -84,6 +87,7 @@ class BytePairs:
         self.whole = PerfectHash(list(self.tokens.values()))
         self.split = regex.compile(pattern).findall
         self.memo = ChunkMemo(self._encode_chunk)
+        self.merged: dict[bytes, tuple[int, ...]] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one pre-token, merged pair by pair from its bytes."""
@@ -116,7 +120,14 @@ class BytePairs:
         for piece in self.split(chunk):
             raw = piece.encode()
             k = self.whole.find(raw)
-            ids += [self.ids[k]] if k >= 0 else self.merge(raw)
+            if k >= 0:
+                ids.append(self.ids[k])
+            elif (known := self.merged.get(raw)) is not None:  # the same word before another sign
+                ids += known
+            else:
+                ids += (known := self.merge(raw))
+                if len(raw) <= MEMO_CHARS and len(self.merged) < MEMO_PIECES:
+                    self.merged[raw] = tuple(known)
         return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
@@ -149,8 +160,9 @@ def decoder(rank_file: bytes):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(rank_file)
-        return pa.array([codec.decode(x.as_py() or []) for x in ids], pa.binary())
+        codec, flat = _codec(rank_file), ids.values.to_numpy()
+        ends = ids.offsets.to_numpy()  # null ids span nothing
+        return pa.array([codec.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decode
 
