@@ -21,6 +21,7 @@ import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.chunks import MEMO_CHARS, ChunkMemo
 from marquee.llm.tables import text_of
@@ -31,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # Merged pre-tokens that are remembered, at most.
 MEMO_PIECES = 300_000
+# Texts that are encoded and handed on together.
+ROWS = 500
 
 
 class PerfectHash:
@@ -94,10 +97,11 @@ class BytePairs:
         rank, n = self.ranks.get, len(piece)
         end = list(range(1, n + 1))  # where the part starting here ends; 0 once merged away
         before = list(range(-1, n - 1))
-        heap = [(r, i) for i in range(n - 1) if (r := rank(piece[i:i + 2])) is not None]
+        # An entry is rank * n + start of the left part: whole numbers compare faster than tuples.
+        heap = [r * n + i for i in range(n - 1) if (r := rank(piece[i:i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
-            r, left = heapq.heappop(heap)
+            r, left = divmod(heapq.heappop(heap), n)
             middle = end[left]
             if not middle or middle == n or rank(piece[left:end[middle]]) != r:
                 continue  # one of the two parts has been merged since
@@ -106,9 +110,9 @@ class BytePairs:
             if stop < n:
                 before[stop] = left
                 if (r := rank(piece[left:end[stop]])) is not None:
-                    heapq.heappush(heap, (r, left))
+                    heapq.heappush(heap, r * n + left)
             if (prior := before[left]) >= 0 and (r := rank(piece[prior:stop])) is not None:
-                heapq.heappush(heap, (r, prior))
+                heapq.heappush(heap, r * n + prior)
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[piece[i:end[i]]])
@@ -142,19 +146,6 @@ def _codec(rank_file: bytes) -> BytePairs:
     return BytePairs(rank_file)
 
 
-def encoder(rank_file: bytes):
-    """Column function from text to its token ids; a null text has none, as an empty one."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(rank_file)
-        ids = [codec.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
-
-    return encode
-
-
 def decoder(rank_file: bytes):
     """Column function from token ids to the bytes they stand for; null ids give no bytes."""
 
@@ -171,11 +162,28 @@ def encode_texts(df: DataFrame, rank_path: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One row per row of ``df``: its id, ``token_ids`` and the ``decoded`` bytes.
 
-    Repeated rows are encoded like any other; an empty table gives an empty table.
+    A null text has no ids, as an empty one. Repeated rows are encoded like any other; an empty
+    table gives an empty table. Both directions share one pass, so an executor holds one
+    vocabulary and one memory of words per core.
     """
     ranks = Path(rank_path).read_bytes()
-    tokens = df.select(id_col, encoder(ranks)(text_of(text_col)).alias("token_ids"))
-    return tokens.withColumn("decoded", decoder(ranks)("token_ids"))
+
+    def code(batches):
+        codec = _codec(ranks)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
+                ids = [codec.encode(t.as_py()) for t in part.column(1)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))),
+                     pa.array([codec.decode(i.tolist()) for i in ids], pa.binary())],
+                    names=[id_col, "token_ids", "decoded"])
+
+    docs = df.select(id_col, text_of(text_col).alias("text"))
+    schema = T.StructType([docs.schema[0], T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.BinaryType())])
+    return docs.mapInArrow(code, schema)
 
 
 def _joined(ids: Column) -> Column:
