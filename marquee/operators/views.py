@@ -76,11 +76,10 @@ def premiere_per_title(catalog: DataFrame) -> DataFrame:
         .groupBy("fc_uid").agg(F.min("premiere").alias("premiere"))
 
 
-def split_prepremiere(views: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rejected, accepted): facts whose week ends before the title's premiere are rejected."""
+def check_premieres(views: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every fact with its title's premiere; ``rejected`` is true where the week ends before it."""
     joined = split_hot_join(views, premiere_per_title(catalog), "fc_uid", "left")
-    bad = F.coalesce(F.col("period_end") < F.col("premiere"), F.lit(False))
-    return joined.filter(bad), joined.filter(~bad).drop("premiere")
+    return joined.withColumn("rejected", F.coalesce(F.col("period_end") < F.col("premiere"), F.lit(False)))
 
 
 def latest_row_per_title(catalog: DataFrame, cols: list[str]) -> DataFrame:

@@ -32,14 +32,16 @@ def validate_view_facts(spark: SparkSession, base: str, write: bool = True) -> D
     return spark.read.parquet(root).withColumn("valid", F.col("valid").cast("boolean")).select(*checked.columns)
 
 
-def prepremiere_view_rejects(spark: SparkSession, base: str, write_accepted: bool = True) -> DataFrame:
-    """View facts whose week ends before the title's premiere; the accepted rows are
-    written apart."""
+def prepremiere_view_rejects(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """View facts whose week ends before the title's premiere. Accepted and rejected facts are
+    written apart in one pass (``rejected=false`` and ``rejected=true``)."""
     cat = read_table(spark, base, "title_master", ["fc_uid", "premiere_date"])
-    rejected, accepted = vw.split_prepremiere(_views(spark, base), cat)
-    if write_accepted:
-        accepted.write.mode("errorifexists").parquet(run_folder(spark, "views_accepted"))
-    return rejected.select("fc_uid", "country", "platform", "period_end", "views", "premiere")
+    checked = vw.check_premieres(_views(spark, base), cat)
+    if write:
+        root = run_folder(spark, "premiere_checks")
+        checked.write.partitionBy("rejected").mode("errorifexists").parquet(root)
+        checked = spark.read.schema(checked.schema).parquet(root)
+    return checked.filter("rejected").select("fc_uid", "country", "platform", "period_end", "views", "premiere")
 
 
 def calibrate_views(spark: SparkSession, base: str) -> DataFrame:
