@@ -9,6 +9,8 @@ from marquee.session import run_folder
 
 # Ids (8 bytes each) up to which a filter is broadcast; beyond it the filter is a shuffle join.
 BROADCAST_IDS = 500_000
+# Bytes of rows handed to Python at once while a table is written; Spark's own limit is eight times that.
+BATCH_BYTES = 8_000_000
 
 
 def text_of(name: str) -> Column:
@@ -19,11 +21,18 @@ def text_of(name: str) -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet into the shared folder and continue from the files.
 
-    The files outlive lost executors, are compressed and can be read column by column.
+    The files outlive lost executors, are compressed and can be read column by column. Rows pass
+    through Python functions in small batches, since each task holds several copies of a batch.
     """
     spark = df.sparkSession
     folder = run_folder(spark, name)
-    df.write.parquet(folder)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 
