@@ -30,7 +30,7 @@ BANDS, BAND_ROWS = 24, 5
 SIZE = BANDS * BAND_ROWS
 # Texts of one bucket that are compared with as many others by one task.
 BLOCK = 1000
-MEMO_WORDS = 500_000
+MEMO_WORDS = 100_000
 U = np.uint64
 
 
