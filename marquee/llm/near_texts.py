@@ -213,9 +213,12 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     cells = (
         open_rows.join(apart, ["band", "key"]).withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("band", "key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "id", "component_id")
-        .join(bags, "id"))
-    more = cells.groupBy("band", "key", "i", "j").applyInArrow(_links_between_classes, "a long, b long")
+        .select("band", "key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "id", "component_id"))
+    cell = ["band", "key", "i", "j"]
+    # Most cells of a cluster of copies hold its class alone; their shingles need not be moved.
+    mixed = cells.groupBy(cell).agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x != y")
+    more = cells.join(mixed.select(cell), cell, "left_semi").join(bags, "id").groupBy(cell).applyInArrow(
+        _links_between_classes, "a long, b long")
     links = links.union(stored(more, "joining_links"))
 
     groups = components(links, "a", "b").withColumnRenamed("node", "rep")
