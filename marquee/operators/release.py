@@ -45,13 +45,12 @@ def resolve(todo: DataFrame, films: DataFrame, seasons: DataFrame, pages: DataFr
 
     Film rows with a TMDB id take the film release date and TV season rows the season's air
     date (source TMDB); otherwise, or when that date is empty, an IMDb id starting 'tt'
-    takes its latest page date (source IMDB). Empty dates count as none.
+    takes its latest page date (source IMDB). Empty dates count as none; of several dates for
+    one film or season the earliest counts.
     """
-    f = films.select("tmdb_id", F.when(~is_empty("release_date"), F.col("release_date")).alias("film_date")) \
-        .dropDuplicates(["tmdb_id"])
-    s = seasons.select("tmdb_id", "season_number",
-                       F.when(~is_empty("air_date"), F.col("air_date")).alias("season_date")) \
-        .dropDuplicates(["tmdb_id", "season_number"])
+    f = films.where(~is_empty("release_date")).groupBy("tmdb_id").agg(F.min("release_date").alias("film_date"))
+    s = seasons.where(~is_empty("air_date")).groupBy("tmdb_id", "season_number").agg(
+        F.min("air_date").alias("season_date"))
     p = latest_page_dates(pages).select(F.col("imdb_id").alias("page_key"), "page_date")
     t = todo.select("row_pos", "fc_uid", "tmdb_id", "title_type", "season_number",
                     strip_ws(F.col("imdb_id")).alias("page_key"))
