@@ -25,9 +25,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each set of equal texts."""
-    copies = exact_texts.exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return with_ids(docs, stored(copies, "exact_copies"), "doc_id", "left_anti")
+    """One document of each set of equal texts. Another text under a dropped copy's id stays."""
+    copies = exact_texts.exact_duplicates(docs).where(~F.col("kept")).select(
+        "doc_id", F.unhex("text_sha256").alias("_digest"))
+    digest = F.unhex(F.sha2(exact_texts.normalized(text_of("text")), 256))
+    marked = docs.withColumn("_digest", digest)
+    return with_ids(marked, stored(copies, "exact_copies"), ["doc_id", "_digest"], "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

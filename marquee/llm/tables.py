@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.session import run_folder
 
-# Ids (8 bytes each) up to which a filter is broadcast; beyond it the filter is a shuffle join.
+# Ids (8 to 40 bytes each) up to which a filter is broadcast; beyond it the filter is a shuffle join.
 BROADCAST_IDS = 500_000
 # Bytes of rows handed to Python at once while a table is written; Spark's own limit is eight times that.
 BATCH_BYTES = 8_000_000
@@ -36,7 +36,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def with_ids(df: DataFrame, ids: DataFrame, id_col: str, how: str = "left_semi") -> DataFrame:
+def with_ids(df: DataFrame, ids: DataFrame, id_col: str | list[str], how: str = "left_semi") -> DataFrame:
     """Rows of ``df`` whose id is in (``left_semi``) or not in (``left_anti``) the stored table
     ``ids``. The ids are broadcast only after they have been counted."""
     small = ids.count() <= BROADCAST_IDS
