@@ -17,6 +17,7 @@ from marquee.operators import stores as st
 from marquee.session import read_table, run_folder, single_row
 from marquee.sources import landed, sinks
 from marquee.sources.catalog import publish_snapshot
+from marquee.sources.landed import vget, vis_object
 
 AS_OF = "2026-03-01 00:00:00"
 
@@ -79,11 +80,15 @@ def signal_log_append(spark: SparkSession, base: str, store: str | None = None,
 
 def unwritten_batches(routed: DataFrame) -> DataFrame:
     """Routed batches that no writer of their target takes: for the catalog all but TMDB title
-    lists, for the country lookup all but country payloads."""
+    lists, for the country lookup all but country payloads, and for the views store and the
+    availability history those without the list of records that their writer reads."""
     source, kind = F.lower("source"), F.col("batch_type")
+    has_records = lambda key: F.coalesce(F.exists(vget("payload", f"$.{key}", "array<variant>"), vis_object), F.lit(False))
     taken = (
         F.when(F.col("target") == "BFD", (source == "tmdb") & ~kind.contains("genres"))
         .when(F.col("target") == "COMPONENTS", (source == "streaming_availability") & (kind == "countries"))
+        .when(F.col("target") == "VIEWS_TRAINING", has_records("data"))
+        .when(F.col("target") == "PLATFORM_MASTER", has_records("changes"))
         .otherwise(F.lit(True)))
     return routed.filter(~taken).select("file_id", "file_name", "batch_pos", "source", "batch_type", "data_class", "record_count",
                                         F.to_json("element").alias("envelope"), "target")
