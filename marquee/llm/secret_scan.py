@@ -51,7 +51,8 @@ def find_secrets(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[str,
 
 def scan_secrets(df: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``spans`` (kind, start, end) of every row; no secret gives an empty array.
+    """``id_col``, ``blob`` (digest of the text) and ``spans`` (kind, start, end) of every row; no
+    secret gives an empty array.
 
     ``ledger`` is a folder that later runs give again; a changed rule makes a new rule version,
     under which all blobs are scanned once. A null text counts as empty. Repeated rows each get
@@ -81,15 +82,14 @@ def scan_secrets(df: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id
     # Blobs without findings need no join; two runs at the same time may both have scanned a blob.
     findings = scanned().where(F.size("spans") > 0).dropDuplicates(["blob"]).select("blob", "spans")
     return paths.join(findings, "blob", "left").select(
-        id_col, F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+        id_col, "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
-def redact(df: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-           mark: str = "[secret]") -> DataFrame:
+def redact(df: DataFrame, spans: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``df`` with every found span replaced by ``mark``; overlapping spans are replaced once.
 
-    Only rows with findings are rewritten, so ``spans`` may leave out all others. Rows that
-    share an id are expected to hold the same text.
+    ``spans`` is what ``scan_secrets`` found and may leave out rows without findings. Rows are
+    matched by the digest of their text, so their ids may be null or repeated.
     """
     @F.arrow_udf("string")
     def cover(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -103,8 +103,9 @@ def redact(df: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: st
             out.append(text if not spans else "".join([*parts, text[at:]]))
         return pa.array(out, pa.string())
 
-    found = spans.where(F.size("spans") > 0).dropDuplicates([id_col]).select(F.col(id_col).alias("_found_id"), "spans")
-    joined = df.alias("d").join(found.alias("f"), F.col(f"d.{id_col}") == F.col("f._found_id"), "left")
+    found = spans.where(F.size("spans") > 0).dropDuplicates(["blob"]).select("blob", "spans")
+    blob = F.unhex(F.sha2(text_of(f"d.{text_col}"), 256))
+    joined = df.alias("d").join(found.alias("f"), blob == F.col("f.blob"), "left")
     text = F.when(F.col("f.spans").isNull(), F.col(f"d.{text_col}")).otherwise(cover(F.col(f"d.{text_col}"), F.col("f.spans")))
     return joined.select(*[text.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in df.columns])
 

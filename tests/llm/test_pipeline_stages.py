@@ -11,3 +11,11 @@ def test_exact_copies_go_and_other_texts_of_their_ids_stay(spark):
     got = corpus_pipeline.drop_exact_copies(spark, docs, "")
     assert got.columns == docs.columns
     assert {tuple(r) for r in got.collect()} == {rows[0], rows[2], rows[3], rows[5]}
+
+
+def test_secrets_go_whatever_the_ids(spark):
+    # Made-up credentials.
+    texts = [(None, "password=hunter22 a"), (1, "b token=abcdef99"), (1, "a longer start, secret: zyxwvu11"), (1, "clean"), (2, None)]
+    docs = spark.createDataFrame([(*t, 0) for t in texts], "doc_id long, text string, n_chars long")
+    got = {(r.doc_id, r.text) for r in corpus_pipeline.blank_secrets(spark, docs, "").collect()}
+    assert got == {(None, "[secret] a"), (1, "b [secret]"), (1, "a longer start, [secret]"), (1, "clean"), (2, None)}
