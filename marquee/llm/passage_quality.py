@@ -140,20 +140,22 @@ class AttentionModel:
 
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
                 at_most: int = FIT_DOCUMENTS) -> AttentionModel:
-    """Fit the model on up to ``at_most`` rows with label 0 or 1, chosen by their text's hash.
+    """Fit the model on up to ``at_most`` rows with label 0 or 1, chosen by the hash of the whole row.
 
-    Of a fitted text the ``FIT_PASSAGES`` passages spread evenly over it are used; scoring reads
-    all. Without labelled rows the model scores by its initial weights.
+    With an id among the columns, copies of a text are drawn independently and keep their share.
+    Of a fitted text the ``FIT_PASSAGES`` passages spread evenly over it are used; scoring reads all.
+    Without labelled rows the model scores by its initial weights.
     """
     def encode(batches):
         for batch in batches:
             bags = [encode_passages(t.as_py()) for t in batch.column(0)]
             bags = [b[np.unique(np.linspace(0, len(b) - 1, FIT_PASSAGES).astype(int))] for b in bags]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([b.tobytes() for b in bags], pa.binary()), batch.column(1)], names=["passages", "label"])
+                [pa.array([b.tobytes() for b in bags], pa.binary()), *batch.columns[1:]], names=["passages", "label", "draw"])
 
-    rows = labelled.select(text_of(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    rows = rows.mapInArrow(encode, "passages binary, label int").orderBy(F.xxhash64("passages"), "label").limit(at_most)
+    rows = labelled.select(text_of(text_col).alias("text"), F.col(label_col).cast("int").alias("label"),
+                           F.xxhash64(*labelled.columns).alias("draw")).where("label in (0, 1)")
+    rows = rows.mapInArrow(encode, "passages binary, label int, draw long").orderBy("draw", "label").limit(at_most)
     table = rows.toArrow()
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in table.column("passages").to_pylist()]
     return AttentionModel().fit(bags, table.column("label").to_numpy().astype(float))
@@ -177,9 +179,9 @@ def held_out(row_id: Column) -> Column:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, at_most: int = 4 * FIT_DOCUMENTS) -> DataFrame:
-    """Texts with their ``quality`` label, without those held out; up to ``at_most`` by their id's hash."""
+    """Ids and texts with their ``quality`` label, without those held out; up to ``at_most`` by their id's hash."""
     chosen = labels.where("quality is not null").where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id")).limit(at_most)
-    return docs.join(F.broadcast(chosen.select("doc_id", "quality")), "doc_id").select("text", "quality")
+    return docs.join(F.broadcast(chosen.select("doc_id", "quality")), "doc_id").select("doc_id", "text", "quality")
 
 
 def scored_documents(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
