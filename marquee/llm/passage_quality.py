@@ -22,7 +22,6 @@ from marquee.session import read_table
 PASSAGE_WORDS = 64
 # Labelled documents the model is fitted on, at most: enough for its few thousand weights, and bounded on the driver.
 FIT_DOCUMENTS = 8000
-FIT_PASSAGES = 40
 SHAPES = 108
 FEATURES = SHAPES + 6
 HIDDEN, EPOCHS = 16, 60
@@ -143,13 +142,11 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     """Fit the model on up to ``at_most`` rows with label 0 or 1, chosen by the hash of the whole row.
 
     With an id among the columns, copies of a text are drawn independently and keep their share.
-    Of a fitted text the ``FIT_PASSAGES`` passages spread evenly over it are used; scoring reads all.
     Without labelled rows the model scores by its initial weights.
     """
     def encode(batches):
         for batch in batches:
             bags = [encode_passages(t.as_py()) for t in batch.column(0)]
-            bags = [b[np.unique(np.linspace(0, len(b) - 1, FIT_PASSAGES).astype(int))] for b in bags]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b.tobytes() for b in bags], pa.binary()), *batch.columns[1:]], names=["passages", "label", "draw"])
 
