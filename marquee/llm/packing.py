@@ -75,11 +75,11 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ..
     large = sorted((x for x in left if 3 * x > capacity), reverse=True)
     for a in large:
         while left[a]:
-            b = next((b for b in large if left[b] and b <= capacity - a), None)
+            b = next((b for b in large if left[b] > (a == b) and b <= capacity - a), None)
             if b is None:
                 n, lengths = left[a], (a,)
             elif a == b:
-                n, lengths = (left[a] // 2, (a, a)) if left[a] > 1 else (1, (a,))
+                n, lengths = left[a] // 2, (a, a)
             else:
                 n, lengths = min(left[a], left[b]), (a, b)
             for x in lengths:

@@ -84,7 +84,8 @@ def test_packing_places_every_token_once(spark, texts):
 
 
 @pytest.mark.parametrize("counts,best", [
-    ({}, 0), ({10: 5}, 5), ({5: 5}, 3), ({6: 2, 4: 2}, 2), ({4: 3, 3: 3, 2: 3}, 3), ({1: 1000}, 100), ({7: 1, 6: 1, 4: 1, 3: 1}, 2)])
+    ({}, 0), ({10: 5}, 5), ({5: 5}, 3), ({6: 2, 4: 2}, 2), ({4: 3, 3: 3, 2: 3}, 3), ({1: 1000}, 100), ({7: 1, 6: 1, 4: 1, 3: 1}, 2),
+    ({5: 1, 4: 1}, 1), ({5: 3, 4: 1}, 2)])
 def test_plan_reaches_the_fewest_sequences(counts, best):
     planned = packing.plan(counts, 10)
     placed = defaultdict(int)
