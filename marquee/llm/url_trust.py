@@ -17,8 +17,8 @@ from marquee.llm.tables import stored
 from marquee.session import materialize, read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Chance of following a link, smallest change worth another round, and the most rounds.
-FOLLOW, TOLERANCE, ROUNDS = 0.85, 1e-3, 30
+# Chance of following a link, and the share of the threshold below which all moving scores together no longer matter.
+FOLLOW, TOLERANCE = 0.85, 1e-3
 # A host is blocked from this surplus of distrust on: what a host gets of which half the pages are blocked by rule.
 THRESHOLD = 0.5 * (1 - FOLLOW)
 
@@ -82,13 +82,12 @@ def host_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
         F.lit("trust"), F.col("trust"), F.lit("distrust"), F.col("distrust"))).alias("kind", "score")).where("score > 0")
     start = materialize(start.withColumn("score", F.col("score") * (1 - FOLLOW)))
     # Each round passes on only what arrived in the round before; the score is the sum of all rounds.
+    # All moving scores may meet at one host, so their sum decides; each round leaves at most FOLLOW of it.
     total = moving = start
-    for _ in range(ROUNDS):
+    while (moving.agg(F.sum("score")).first()[0] or 0) >= TOLERANCE * THRESHOLD:
         moving = materialize(
             moving.withColumnRenamed("host", "giver").join(flows, ["kind", "giver"])
             .groupBy(F.col("taker").alias("host"), "kind").agg(F.sum(F.col("score") * F.col("share")).alias("score")))
-        if (moving.agg(F.max("score")).first()[0] or 0) < TOLERANCE * THRESHOLD:
-            break
         total = materialize(total.unionByName(moving).groupBy("host", "kind").agg(F.sum("score").alias("score")))
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return total.groupBy("host").agg(of("trust"), of("distrust"))
