@@ -31,7 +31,7 @@ class ContentTable:
         self.slots = [-1] * 1024
         self.digests: list[bytes] = []
         self.contents: list[bytes] = []
-        self.ids: list[int] = []
+        self.ids: list[int | None] = []
         self.sizes: list[int] = []
         self.bytes = 0
 
@@ -45,10 +45,10 @@ class ContentTable:
             s = (s + 1) & mask
         return s
 
-    def add(self, digest: bytes, row_id: int, rows: int, content: bytes) -> None:
+    def add(self, digest: bytes, row_id: int | None, rows: int, content: bytes) -> None:
         s = self._slot(digest, content)
         if (k := self.slots[s]) >= 0:
-            self.ids[k] = min(self.ids[k], row_id)
+            self.ids[k] = min((x for x in (self.ids[k], row_id) if x is not None), default=None)
             self.sizes[k] += rows
             return
         self.slots[s] = len(self.contents)
@@ -100,8 +100,9 @@ def normalized(text: Column) -> Column:
 def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for every row.
 
-    Of equal texts the row with the smallest id stays; rows that share that id all stay. Null and
-    empty texts are equal. Ids are whole numbers.
+    Of equal texts the row with the smallest id stays; rows that share that id all stay. Any id
+    goes before a null one; if all ids of a text are null, its rows all stay. Null and empty
+    texts are equal. Ids are whole numbers.
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"), normalized(text_of(text_col)).alias("text"))
     docs = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -130,7 +131,7 @@ def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return marks.join(groups, "digest", "left").select(
         F.col("id").alias(id_col), keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (keep == F.col("id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        keep.eqNullSafe(F.col("id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def exact_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

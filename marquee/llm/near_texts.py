@@ -97,21 +97,22 @@ def signatures(hashes: np.ndarray, counts: np.ndarray, texts: np.ndarray, n_text
 
 
 def _sign(batches):
+    """Digest of the shingles and signature of every text; both are null without a word."""
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            bags = [shingles(t.as_py()) for t in part.column(1)]
-            full = np.array([k for k, (h, _) in enumerate(bags) if h.size], np.int64)
-            if not full.size:
-                continue
-            bags = [bags[k] for k in full]
-            sizes = [h.size for h, _ in bags]
-            found = signatures(np.concatenate([h for h, _ in bags]), np.concatenate([c for _, c in bags]),
-                               np.repeat(np.arange(full.size), sizes), full.size)
-            content = [xxhash.xxh3_128_digest(h.tobytes() + c.tobytes()) for h, c in bags]
+            bags = [shingles(t.as_py()) for t in part.column(2)]
+            content, packed = [None] * len(bags), [None] * len(bags)
+            full = [k for k, (h, _) in enumerate(bags) if h.size]
+            if full:
+                hashes, counts = zip(*(bags[k] for k in full))
+                found = signatures(np.concatenate(hashes), np.concatenate(counts),
+                                   np.repeat(np.arange(len(full)), [h.size for h in hashes]), len(full))
+                for k, h, c, s in zip(full, hashes, counts, found):
+                    content[k], packed[k] = xxhash.xxh3_128_digest(h.tobytes() + c.tobytes()), s.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(full)), pa.array(content, pa.binary()),
-                 pa.array([s.tobytes() for s in found], pa.binary())], names=["id", "content", "signature"])
+                [part.column(0), part.column(1), pa.array(content, pa.binary()), pa.array(packed, pa.binary())],
+                names=["doc_id", "digest", "content", "signature"])
 
 
 def _bags(batches):
@@ -171,30 +172,39 @@ def _links_between_classes(table: pa.Table) -> pa.Table:
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``group_id`` and ``kept`` for every row of ``df``; one text of a group is kept.
+    """``id_col``, ``group_id``, ``kept`` and ``text_sha256`` for every row of ``df``.
 
     A group holds all texts reachable by links; ``group_id`` is its smallest id, whose row is
-    kept. Texts without a word are groups of their own. Ids are whole numbers.
+    kept. Rows are told apart by id and text: different texts under one id are compared and
+    grouped each for itself, and rows of a group that share its smallest id all stay. Any id goes
+    before a null one; if all ids of a group are null, its rows all stay. Texts without a word
+    are groups of their own. Ids are whole numbers.
 
     Texts with equal shingles are one class from the start. In each bucket of texts sharing a
     band, all are first compared with the one that shares most bands overall, which joins a
     cluster of copies in linear work. Where a bucket still holds several classes, these are
     compared in blocks, which give only the links that join classes.
     """
-    docs = df.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    signed = stored(docs.mapInArrow(_sign, "id long, content binary, signature binary"), "signatures")
-    classes = signed.groupBy("content").agg(F.min("id").alias("rep"))
+    text = text_of(text_col)
+    docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
+    signed = docs.mapInArrow(_sign, "doc_id long, digest binary, content binary, signature binary")
+    # From here on `id` numbers the rows.
+    signed = stored(signed.withColumn("id", F.monotonically_increasing_id()), "signatures")
+    classes = signed.where("content is not null").groupBy("content").agg(F.min("id").alias("rep"), F.min("doc_id").alias("low"))
     reps = signed.join(classes.select(F.col("rep").alias("id"), "content"), ["id", "content"], "left_semi")
     bands = F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda k: F.xxhash64(F.substring("signature", k * 4 * BAND_ROWS + 1, F.lit(4 * BAND_ROWS)))))
-    keys = reps.dropDuplicates(["id"]).select("id", bands.alias("band", "key"))
+    keys = reps.select("id", bands.alias("band", "key"))
     sizes = keys.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
     buckets = stored(keys.join(sizes, ["band", "key"]), "buckets")
 
     shared = buckets.groupBy("id").agg(F.sum("size").alias("shared"))
-    bags = with_ids(docs, shared.select("id"), "id").mapInArrow(_bags, "id long, hashes binary, counts binary")
-    bags = stored(bags.dropDuplicates(["id"]), "candidate_shingles")
+    # Structs compare null ids as equal.
+    row = F.struct("doc_id", "digest").alias("row")
+    wanted = stored(signed.join(shared.select("id"), "id", "left_semi").groupBy(row).agg(F.min("id").alias("id")), "candidates")
+    texts = with_ids(docs.select(row, "text"), wanted, "row", "inner").select("id", "text")
+    bags = stored(texts.mapInArrow(_bags, "id long, hashes binary, counts binary").dropDuplicates(["id"]), "candidate_shingles")
     lead = F.max(F.struct("shared", -F.col("id"))).alias("lead")
     ranked = buckets.join(shared, "id")
     leads = ranked.groupBy("band", "key").agg(lead).select("band", "key", (-F.col("lead")["col2"]).alias("lead"))
@@ -222,11 +232,13 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     links = links.union(stored(more, "joining_links"))
 
     groups = components(links, "a", "b").withColumnRenamed("node", "rep")
-    member = signed.select("id", "content").join(classes, "content").join(groups, "rep", "left").select(
-        "id", F.coalesce("component_id", "rep").alias("group_id")).distinct()
-    group = F.coalesce("group_id", F.col(id_col).cast("long"))
-    return df.select(id_col).join(member.withColumnRenamed("id", "member"), F.col(id_col) == F.col("member"), "left") \
-        .select(id_col, group.alias("group_id"), (group == F.col(id_col)).alias("kept"))
+    grouped = classes.join(groups, "rep", "left").withColumn("component_id", F.coalesce("component_id", "rep"))
+    lowest = grouped.groupBy("component_id").agg(F.min("low").alias("group_id"))
+    group_of = grouped.join(lowest, "component_id").select("content", "group_id", F.lit(True).alias("grouped"))
+    group = F.when(F.col("grouped"), F.col("group_id")).otherwise(F.col("doc_id"))
+    return signed.join(group_of, "content", "left").select(
+        F.col("doc_id").alias(id_col), group.alias("group_id"), group.eqNullSafe(F.col("doc_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import lru_cache
@@ -28,15 +29,32 @@ from marquee.session import read_table
 
 # Strings that stand for one token wherever they occur in a text.
 SPECIAL = {"<|endoftext|>": 50256}
+# White space that the split pattern's look-ahead can't take in one go.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 PIECES = "piece int, start long, length long, ids_crc32 long"
 # Pieces of one length that are numbered by one task, about.
 NUMBERED_PER_TASK = 200_000
 
 
 @lru_cache(maxsize=2)
-def _encoding(rank_file: bytes) -> tiktoken.Encoding:
+def _encodings(rank_file: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """An encoding of texts, and one that takes its whole input as one part."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    return (tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL),
+            tiktoken.Encoding("parts", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={}))
+
+
+def token_ids(texts: tiktoken.Encoding, parts: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a whole text. The pattern makes one part of a run of white space, less the last
+    character if text follows, so long runs are encoded by themselves."""
+    found, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        ends = run.end() == len(text) or text.startswith(tuple(SPECIAL), run.end())
+        end = run.end() if ends else run.end() - 1
+        found += [texts.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                  parts.encode_to_numpy(text[run.start():end])]
+        at = end
+    return np.concatenate([*found, texts.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 def cut_documents(df: DataFrame, rank_path: str, capacity: int, end_id: int,
@@ -50,11 +68,11 @@ def cut_documents(df: DataFrame, rank_path: str, capacity: int, end_id: int,
     ranks = Path(rank_path).read_bytes()
 
     def cut(batches):
-        encode = _encoding(ranks).encode_to_numpy
+        encodings = _encodings(ranks)
         for batch in batches:
             rows: list[tuple] = []
             for k, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(*encodings, text.as_py()), end_id).astype("<u4")
                 n = len(ids)
                 starts = [0, *range(n % capacity or capacity, n, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):

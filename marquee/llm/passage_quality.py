@@ -154,7 +154,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
                            F.xxhash64(*labelled.columns).alias("draw")).where("label in (0, 1)")
     rows = rows.mapInArrow(encode, "passages binary, label int, draw long").orderBy("draw", "label").limit(at_most)
     table = rows.toArrow()
-    bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in table.column("passages").to_pylist()]
+    bags = [np.frombuffer(b.as_buffer(), np.float32).reshape(-1, FEATURES) for b in table.column("passages")]
     return AttentionModel().fit(bags, table.column("label").to_numpy().astype(float))
 
 
@@ -178,7 +178,7 @@ def held_out(row_id: Column) -> Column:
 def labelled_documents(docs: DataFrame, labels: DataFrame, at_most: int = 4 * FIT_DOCUMENTS) -> DataFrame:
     """Ids and texts with their ``quality`` label, without those held out; up to ``at_most`` by their id's hash."""
     chosen = labels.where("quality is not null").where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id")).limit(at_most)
-    return docs.join(F.broadcast(chosen.select("doc_id", "quality")), "doc_id").select("doc_id", "text", "quality")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "quality")), "doc_id")
 
 
 def scored_documents(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:

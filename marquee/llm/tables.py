@@ -38,6 +38,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def with_ids(df: DataFrame, ids: DataFrame, id_col: str | list[str], how: str = "left_semi") -> DataFrame:
     """Rows of ``df`` whose id is in (``left_semi``) or not in (``left_anti``) the stored table
-    ``ids``. The ids are broadcast only after they have been counted."""
+    ``ids``; ``inner`` adds its other columns. The ids are broadcast only after they have been counted."""
     small = ids.count() <= BROADCAST_IDS
     return df.join(F.broadcast(ids) if small else ids, id_col, how)

@@ -30,6 +30,8 @@ from marquee.session import read_table, run_folder
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.jsonl"
 # A task starts a new package beyond this size; a reader fetches neighbouring records up to this size at once.
 PACKAGE_BYTES, RANGE_BYTES = 512_000_000, 4_000_000
+# Compressed bytes that one task reads back.
+TASK_BYTES = 16_000_000
 REVISIT_LEAST = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("record_id long, record_type string, url string, refers_to long, payload_digest string, "
@@ -40,13 +42,13 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def warc_record(record_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def warc_record(record_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record; a revisit has the HTTP header of its payload but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{record_id}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if record_id is None else f"<urn:page:{record_id}>",
         "WARC-Date": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": None if url is None else re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url),
         "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
@@ -64,7 +66,7 @@ def parse_record(raw: bytes) -> dict:
     head, _, rest = raw.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
+    page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
     revisit = fields["WARC-Type"] == "revisit"
     return {
         "record_id": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "url": fields.get("WARC-Target-URI"),
@@ -170,9 +172,13 @@ def _records(batches):
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """All records of the packages whose ``path`` is given, with the columns of RECORD."""
-    ranges = packages.select("path").mapInArrow(_ranges, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(_records, RECORD)
+    """All records of the packages whose ``path`` is given, with the columns of RECORD.
+
+    A task reads about TASK_BYTES of the archives.
+    """
+    ranges = stored(packages.select("path").mapInArrow(_ranges, "path string, start long, length long"), "archive_ranges")
+    tasks = 1 + (ranges.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return ranges.repartition(tasks, "path", "start").mapInArrow(_records, RECORD)
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -180,7 +186,7 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
 
     Of equal payloads of at least 100 bytes the one with the smallest page id is archived in
     full and the others refer to it. A null page body is an empty payload; a null address is
-    left out of the record.
+    left out of the record. A page without an id is archived in full and read back without one.
     """
     rows = pages.select(F.col("page_id").alias("record_id"), "url", F.encode(text_of("html"), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))

@@ -104,6 +104,23 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(same) - true) < 0.02
 
 
+def test_odd_ids(spark):
+    """Null ids, and one id with different texts, of which one has a near copy."""
+    long = " ".join(f"word{k}" for k in range(60))
+    rows = [(5, long), (5, "another text altogether, with words of its own"), (3, long + " more"), (None, long), (None, "alone here"),
+            (None, "twice"), (None, "twice"), (5, long)]
+    got = near_texts.near_duplicates(_docs(spark, rows)).collect()
+    found = sorted((str(r.doc_id), str(r.group_id), r.kept, r.text_sha256) for r in got)
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    want = [("5", "3", False), ("5", "5", True), ("3", "3", True), ("None", "3", False), *[("None", "None", True)] * 3, ("5", "3", False)]
+    assert found == sorted((*w, sha(t)) for w, (_, t) in zip(want, rows))
+
+    exact = exact_texts.exact_duplicates(_docs(spark, rows)).collect()
+    assert sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in exact) == sorted([
+        ("5", "5", 3, True), ("5", "5", 3, True), ("None", "5", 3, False), ("5", "5", 1, True), ("3", "3", 1, True),
+        ("None", "None", 1, True), ("None", "None", 2, True), ("None", "None", 2, True)])
+
+
 def test_no_texts(spark):
     assert near_texts.near_duplicates(_docs(spark, [])).count() == 0
     assert near_texts.near_duplicates(_docs(spark, [(1, None), (2, "")])).where("kept").count() == 2

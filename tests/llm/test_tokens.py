@@ -7,6 +7,7 @@ import hashlib
 import os
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -83,6 +84,15 @@ def test_packing_places_every_token_once(spark, texts):
     assert len(sequences) <= 1.02 * sum(map(len, ids)) / 256 + 1
 
 
+def test_long_blanks_are_packed_like_the_library():
+    # Made up: runs of white space at the start, between words, before a special string and at the end.
+    blanks = ["a" + " " * 1_200_000 + "b", "\n" * 9000 + "x \t" + " " * 6000, " " * 7000 + "<|endoftext|>" + "\u3000" * 5001 + "é"]
+    library = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    encodings = packing._encodings(Path(f"{FOLDER}/byte_bpe_50k.tiktoken").read_bytes())
+    for text in blanks:
+        assert packing.token_ids(*encodings, text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("counts,best", [
     ({}, 0), ({10: 5}, 5), ({5: 5}, 3), ({6: 2, 4: 2}, 2), ({4: 3, 3: 3, 2: 3}, 3), ({1: 1000}, 100), ({7: 1, 6: 1, 4: 1, 3: 1}, 2),
     ({5: 1, 4: 1}, 1), ({5: 3, 4: 1}, 2)])
