@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import exact_texts, near_texts, packing, passage_quality, secret_scan
@@ -24,19 +24,24 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(score(text_of("text")) >= 0.3)
 
 
+def _without(docs: DataFrame, copies: DataFrame, text: Column, name: str) -> DataFrame:
+    """``docs`` less the rows whose id and digest of ``text`` are among ``copies`` (doc_id,
+    text_sha256). Another text under a copy's id stays; null ids count as equal."""
+    copies = copies.select(F.struct("doc_id", F.unhex("text_sha256").alias("digest")).alias("_row"))
+    marked = docs.withColumn("_row", F.struct(F.col("doc_id").cast("long"), F.unhex(F.sha2(text, 256)).alias("digest")))
+    return with_ids(marked, stored(copies, name), "_row", "left_anti").select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each set of equal texts. Another text under a dropped copy's id stays."""
-    copies = exact_texts.exact_duplicates(docs).where(~F.col("kept")).select(
-        "doc_id", F.unhex("text_sha256").alias("_digest"))
-    digest = F.unhex(F.sha2(exact_texts.normalized(text_of("text")), 256))
-    marked = docs.withColumn("_digest", digest)
-    return with_ids(marked, stored(copies, "exact_copies"), ["doc_id", "_digest"], "left_anti").select(docs.columns)
+    """One document of each set of equal texts."""
+    copies = exact_texts.exact_duplicates(docs).where(~F.col("kept"))
+    return _without(docs, copies, exact_texts.normalized(text_of("text")), "exact_copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    copies = near_texts.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return with_ids(docs, stored(copies, "near_copies"), "doc_id", "left_anti")
+    copies = near_texts.near_duplicates(docs).where(~F.col("kept"))
+    return _without(docs, copies, text_of("text"), "near_copies")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
