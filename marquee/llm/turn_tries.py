@@ -23,7 +23,7 @@ from marquee.llm.tables import stored, text_of
 from marquee.session import fits_broadcast
 
 # Different paths that a container holds before it bursts.
-CONTAINER_PATHS = 2000
+CONTAINER_PATHS = 250
 # Neighbouring conversation ids that are joined at once.
 BLOCK_IDS = 4096
 NO_ENDS = hashlib.sha256().hexdigest()
