@@ -155,7 +155,10 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     rows = rows.mapInArrow(encode, "passages binary, label int, draw long").orderBy("draw", "label").limit(at_most)
     table = rows.toArrow()
     bags = [np.frombuffer(b.as_buffer(), np.float32).reshape(-1, FEATURES) for b in table.column("passages")]
-    return AttentionModel().fit(bags, table.column("label").to_numpy().astype(float))
+    model = AttentionModel().fit(bags, table.column("label").to_numpy().astype(float))
+    del bags, table
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def scorer(model: AttentionModel):
