@@ -14,10 +14,9 @@ from marquee.operators import availability as av
 from marquee.operators import feeds as fx
 from marquee.operators import routing as rt
 from marquee.operators import stores as st
-from marquee.session import read_table, run_folder, single_row
+from marquee.session import materialize, read_table, run_folder, single_row
 from marquee.sources import landed, sinks
 from marquee.sources.catalog import publish_snapshot
-from marquee.sources.landed import vget, vis_object
 
 AS_OF = "2026-03-01 00:00:00"
 
@@ -37,7 +36,7 @@ def title_upsert(spark: SparkSession, base: str, write: bool = True,
     updated counts beside it. Returns every row in ``columns`` (all with ``None``)."""
     catalog = read_table(spark, base, "title_master")
     result = st.upsert_titles(catalog, st.title_records(_classified(spark, base)))
-    out = result.catalog
+    out = result.applied(catalog)
     if write:
         folder = run_folder(spark, "title_upsert")
         result.counts.write.mode("errorifexists").parquet(f"{folder}/counts")
@@ -47,6 +46,23 @@ def title_upsert(spark: SparkSession, base: str, write: bool = True,
     return out.select(*columns) if columns else out
 
 
+def ranking_title_upsert(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """The catalog after upserting FlixPatrol titles: empty cells of known titles filled, unknown
+    titles appended. Written as a new snapshot, with the real new and updated counts and the
+    records without an id beside it."""
+    catalog = read_table(spark, base, "title_master")
+    records = materialize(fx.ranking_title_records(landed.batches(read_table(spark, base, "landed_files"))))
+    result = st.upsert_ranking_titles(catalog, records)
+    out = result.applied(catalog)
+    if write:
+        folder = run_folder(spark, "ranking_title_upsert")
+        result.counts.write.mode("errorifexists").parquet(f"{folder}/counts")
+        records.filter(~st.has_title_key()).write.mode("errorifexists").parquet(f"{folder}/without_id")
+        publish_snapshot(out.drop("is_new"), catalog.schema, f"{folder}/catalog", source_path=f"{base}/title_master.parquet")
+    return out.select("row_pos", "imdb_id", "tmdb_id", "title", "premiere_date", "overview", "runtime_minutes", "budget",
+                      "flixpatrol_id", "is_new")
+
+
 def _landed_id(spark: SparkSession, base: str) -> str:
     """Id of the landed files a job reads, under which it files what it appends."""
     return sinks.content_id(read_table(spark, base, "landed_files", ["file_id", "file_name", "modified_at"]))
@@ -78,75 +94,60 @@ def signal_log_append(spark: SparkSession, base: str, store: str | None = None,
         "file_id", "batch_pos", "signal_type", "source", "signal_time", "data")
 
 
-def unwritten_batches(routed: DataFrame) -> DataFrame:
-    """Routed batches that no writer of their target takes: for the catalog all but TMDB title
-    lists, for the country lookup all but country payloads, and for the views store and the
-    availability history those without the list of records that their writer reads."""
-    source, kind = F.lower("source"), F.col("batch_type")
-    has_records = lambda key: F.coalesce(F.exists(vget("payload", f"$.{key}", "array<variant>"), vis_object), F.lit(False))
-    taken = (
-        F.when(F.col("target") == "BFD", (source == "tmdb") & ~kind.contains("genres"))
-        .when(F.col("target") == "COMPONENTS", (source == "streaming_availability") & (kind == "countries"))
-        .when(F.col("target") == "VIEWS_TRAINING", has_records("data"))
-        .when(F.col("target") == "PLATFORM_MASTER", has_records("changes"))
-        .otherwise(F.lit(True)))
-    return routed.filter(~taken).select("file_id", "file_name", "batch_pos", "source", "batch_type", "data_class", "record_count",
-                                        F.to_json("element").alias("envelope"), "target")
+def publish_stores(spark: SparkSession, base: str, records: dict[str, DataFrame], folder: str) -> dict[str, int]:
+    """Write every target store under ``folder`` from the stored ``records`` of routed batches
+    (see ``operators.stores.store_records``). Returns the rows each store gained or changed."""
+    written = {}
+    catalog = read_table(spark, base, "title_master")
+    titles = st.upsert_titles(catalog, records["title_items"])
+    with_titles = titles.applied(catalog)
+    ranked = st.upsert_ranking_titles(with_titles.drop("is_new"), records["ranking_titles"])
+    publish_snapshot(ranked.applied(with_titles).drop("is_new"), catalog.schema, f"{folder}/BFD", source_path=f"{base}/title_master.parquet")
+    written["BFD"] = sum(sum(upsert.counts.first()) for upsert in (titles, ranked))
+
+    sinks.append_partitioned(records["viewership"], f"{folder}/VIEWS_TRAINING", ["source", "collection_date"])
+    written["VIEWS_TRAINING"] = records["viewership"].count()
+
+    old = read_table(spark, base, "country_services")
+    av.merge_lookup(old, records["country_services"]).write.mode("errorifexists").parquet(f"{folder}/COMPONENTS")
+    named = ["country_code", "service_id", "service_name"]
+    written["COMPONENTS"] = spark.read.parquet(f"{folder}/COMPONENTS").select(named).exceptAll(
+        old.select(*[av.norm(c).alias(c) for c in named[:2]], "service_name")).count()
+
+    # The entries the history gains are feed-sized, and counted without the history.
+    history = read_table(spark, base, "availability_history").select(*av.HISTORY_COLUMNS)
+    added = materialize(av.unseen_entries(history, records["availability"]).select(*av.HISTORY_COLUMNS))
+    history.unionByName(added).write.mode("errorifexists").parquet(f"{folder}/PLATFORM_MASTER")
+    written["PLATFORM_MASTER"] = added.count()
+
+    sinks.append_partitioned(records["signals"], f"{folder}/ABSTRACT_DATA", ["signal_type"])
+    written["ABSTRACT_DATA"] = records["signals"].count()
+    records["skipped"].write.mode("errorifexists").parquet(f"{folder}/SKIP")
+    written["SKIP"] = records["skipped"].count()
+    records["unwritten"].write.mode("errorifexists").partitionBy("target").parquet(f"{folder}/unwritten")
+    return written
 
 
 def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> DataFrame:
     """Route every batch to its store and write each store; per target the batches, the
     router's record counts and the rows the store gained or changed (null on a dry run).
 
-    Batches that their target has no reader for are kept whole in the ``unwritten`` table of
-    the run, by target, so no routed batch is lost."""
-    routed = _classified(spark, base).persist()
-    counts = routed.groupBy("target").agg(F.count("*").alias("batches"),
-                                          F.sum("record_count").cast("bigint").alias("records"))
-    written: dict[str, int | None] = {}
-    folder = run_folder(spark, "dispatch")
-
-    catalog = read_table(spark, base, "title_master")
-    up = st.upsert_titles(catalog, st.title_records(routed.filter(F.col("target") == "BFD")))
-    views = st.viewership_records(routed.filter(F.col("target") == "VIEWS_TRAINING"))
-    lookup = av.merge_lookup(read_table(spark, base, "country_services"),
-                             av.country_payload_services(routed.filter(F.col("target") == "COMPONENTS")))
-    entries = av.history_entries(fx.resolve_changes(routed.filter(F.col("target") == "PLATFORM_MASTER")))
-    stored = read_table(spark, base, "availability_history")
-    # The entries the history gains are feed-sized; cached, they give the written count
-    # without counting the whole history before and after.
-    added = av.unseen_entries(stored, entries).persist()
-    history = stored.select(*av.HISTORY_COLUMNS).unionByName(added.select(*av.HISTORY_COLUMNS))
-    signals = st.signal_records(routed.filter(F.col("target") == "ABSTRACT_DATA"), AS_OF)
-    skipped = routed.filter(F.col("target") == "SKIP").select(
-        "file_id", "file_name", "batch_pos", "source", "batch_type", "skip_reason", "record_count")
-
+    Bodies are parsed once, into one narrow table of records per store, and stores are written
+    from these. Batches that their target has no reader for are kept whole in the ``unwritten``
+    table of the run, by target, so no routed batch is lost."""
+    routed = _classified(spark, base)
+    written: dict[str, int] = {}
     if not dry_run:
-        publish_snapshot(up.catalog.drop("is_new"), catalog.schema, f"{folder}/BFD",
-                         source_path=f"{base}/title_master.parquet")
-        c = up.counts.first()
-        written["BFD"] = int(c["new_titles"] + c["updated_titles"])
-        sinks.append_partitioned(views, f"{folder}/VIEWS_TRAINING", ["source", "collection_date"])
-        written["VIEWS_TRAINING"] = sinks.read_store(views, f"{folder}/VIEWS_TRAINING").count()
-        old_lookup = read_table(spark, base, "country_services").select(
-            av.norm("country_code").alias("country_code"), av.norm("service_id").alias("service_id"),
-            "service_name")
-        lookup.write.mode("errorifexists").parquet(f"{folder}/COMPONENTS")
-        written["COMPONENTS"] = spark.read.parquet(f"{folder}/COMPONENTS") \
-            .select("country_code", "service_id", "service_name").exceptAll(old_lookup).count()
-        history.write.mode("errorifexists").parquet(f"{folder}/PLATFORM_MASTER")
-        written["PLATFORM_MASTER"] = added.count()
-        sinks.append_partitioned(signals, f"{folder}/ABSTRACT_DATA", ["signal_type"])
-        written["ABSTRACT_DATA"] = sinks.read_store(signals, f"{folder}/ABSTRACT_DATA").count()
-        unwritten_batches(routed).write.mode("errorifexists").partitionBy("target").parquet(f"{folder}/unwritten")
-        skipped.write.mode("errorifexists").parquet(f"{folder}/SKIP")
-        written["SKIP"] = spark.read.parquet(f"{folder}/SKIP").count()
-    # At most one row per target: the report is gathered before the cached batches are
-    # released, so reading it never routes the landed files again.
-    report = [(r["target"], r["batches"], r["records"], written.get(r["target"])) for r in counts.collect()]
-    routed.unpersist()
-    added.unpersist()
-    return spark.createDataFrame(report, "target string, batches bigint, records bigint, written bigint")
+        folder = run_folder(spark, "dispatch")
+        routed = landed.store_batches(routed, f"{folder}/routed", ["target"])
+        records = {}
+        for name, df in st.store_records(routed, AS_OF).items():
+            df.write.mode("errorifexists").parquet(f"{folder}/records/{name}")
+            records[name] = spark.read.schema(df.schema).parquet(f"{folder}/records/{name}")
+        written = publish_stores(spark, base, records, folder)
+    counts = routed.groupBy("target").agg(F.count("*").alias("batches"), F.sum("record_count").cast("bigint").alias("records"))
+    gained = F.create_map(*[F.lit(x) for pair in written.items() for x in pair]) if written else F.lit(None).cast("map<string,int>")
+    return counts.withColumn("written", F.try_element_at(gained, F.col("target")).cast("bigint"))
 
 
 def routing_data_gains(spark: SparkSession, base: str) -> DataFrame:

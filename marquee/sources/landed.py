@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from marquee.functions.dates import name_stamp
 
@@ -74,8 +75,10 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     The parser stops after the first document, so the body is parsed as the only element of an
     array; text after the document then makes it invalid. Repeated keys are valid JSON, and the
-    last one holds.
+    last one holds. Rows that have ``doc`` already are left as they are.
     """
+    if "doc" in files.columns:
+        return files
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     only = F.variant_get(whole, "$[1]", "variant").isNull()
@@ -140,7 +143,6 @@ def batches(files: DataFrame, keep_doc: bool = False) -> DataFrame:
     )
     batch_type = F.when(F.col("shape") == "object", F.lit("default")).otherwise(
         F.coalesce(vget(e, "$.type", "string"), vget(e, "$.endpoint", "string"), F.lit("default")))
-    payload = F.when(vhas(e, "data"), F.variant_get(e, "$.data", "variant")).otherwise(e)
     return exploded.select(
         *keep,
         F.col("batch_pos").cast("int").alias("batch_pos"),
@@ -150,10 +152,42 @@ def batches(files: DataFrame, keep_doc: bool = False) -> DataFrame:
         vget(e, "$._source_category", "string").alias("category"),
         vget(e, "$.country", "string").alias("country"),
         e.alias("element"),
-        payload.alias("payload"),
+        payload_of(e).alias("payload"),
     )
 
 
+def payload_of(element: Column) -> Column:
+    """The ``data`` of an envelope, or the envelope itself if it has none."""
+    return F.when(vhas(element, "data"), F.variant_get(element, "$.data", "variant")).otherwise(element)
+
+
+def store_batches(batches: DataFrame, target: str, partition_by: list[str]) -> DataFrame:
+    """Write batches once, parsed, and continue from the files. Their payload is part of the
+    element and is not written twice."""
+    batches.drop("payload").write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    return read_batches(batches, target)
+
+
+def read_batches(like: DataFrame, path: str) -> DataFrame:
+    """Stored batches with the columns of ``like``."""
+    stored = like.sparkSession.read.schema(like.drop("payload").schema).parquet(path)
+    return stored.withColumn("payload", payload_of(F.col("element"))).select(like.columns)
+
+
+def landed_folder(reader: DataFrameReader | DataStreamReader, folder: str, day: str | None = None) -> DataFrame:
+    """Landed-file rows of the JSON files in ``folder`` and the folders within, as a table
+    (``spark.read``) or as a stream (``spark.readStream``).
+
+    ``file_id`` is a hash of the file's path, and ``modified_at`` its modification time. ``day``
+    (yyyyMMdd) keeps the files whose name carries it, and no others are opened.
+    """
+    options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": f"*{day or ''}*.json"}
+    meta = F.col("_metadata")
+    return reader.format("text").options(**options).load(folder).select(
+        F.xxhash64(meta.file_path).alias("file_id"), meta.file_name.alias("file_name"),
+        meta.file_modification_time.cast("timestamp_ntz").alias("modified_at"), meta.file_path.alias("path"), F.col("value").alias("body"))
+
+
 def batch_count(doc: Column) -> Column:
     """Number of batches in a parsed body, by the same shape rules as ``batches``: object
     elements of a top-level array or of ``results``, else 1 for any other object."""
