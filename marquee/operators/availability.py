@@ -88,6 +88,45 @@ def by_title(history: DataFrame) -> DataFrame:
              "countries", "services", "entries", "last_updated")
 
 
+SPAN = ["imdb_id", "country", "service"]
+
+
+def availability_spans(history: DataFrame) -> DataFrame:
+    """From when until when each title was on a service in a country.
+
+    A removal ends a span and any other change starts one while none is open; removals come last
+    among the changes of one instant. ``ended_at`` is null for a span that is still open.
+    Entries without a known service are left out. Repeated entries are dropped before they are
+    moved, so a window holds the different instants of one title on one service in one country.
+    """
+    removed = F.coalesce(norm("change_type") == "removed", F.lit(False))
+    entries = history.select("imdb_id", norm("country").alias("country"), norm("service").alias("service"), "changed_at",
+                             removed.alias("removed")).filter(F.col("service") != "unknown").distinct()
+    in_time = Window.partitionBy(*SPAN).orderBy("changed_at", "removed")
+    closed = F.coalesce(F.lag("removed").over(in_time), F.lit(True))
+    turns = entries.withColumn("closed", closed).filter(F.col("removed") != F.col("closed"))
+    return turns.withColumn("ended_at", F.lead("changed_at").over(in_time)).filter(~F.col("removed")).select(
+        *SPAN, F.col("changed_at").alias("started_at"), "ended_at")
+
+
+def views_in_spans(spans: DataFrame, facts: DataFrame) -> DataFrame:
+    """Total views and weeks with views of every span, also of those without any.
+
+    A week counts from the day a span starts until the day before it ends. Facts are summed by
+    title, country, service and week before they are moved, so a title with a large part of
+    all facts is spread over its countries and services and leaves each task as few rows.
+    """
+    weekly = facts.filter(F.col("views") >= 0).groupBy(
+        F.substring_index("fc_uid", "_", 1).alias("imdb_id"), norm("country").alias("country"), norm("platform").alias("service"),
+        "period_end").agg(F.sum("views").alias("views"))
+    s, w = spans.alias("s"), weekly.alias("w")
+    within = (F.col("w.period_end") >= F.to_date("s.started_at")) & (
+        F.col("s.ended_at").isNull() | (F.col("w.period_end") < F.to_date("s.ended_at")))
+    same = [F.col(f"s.{k}") == F.col(f"w.{k}") for k in SPAN]
+    return s.join(w, [*same, within], "left").groupBy(*[F.col(f"s.{c}").alias(c) for c in spans.columns]).agg(
+        F.coalesce(F.sum("w.views"), F.lit(0)).cast("bigint").alias("total_views"), F.count("w.period_end").alias("weeks"))
+
+
 def country_titles(history: DataFrame, country: str = "us") -> DataFrame:
     """Titles of one country's changes (case-insensitive), their sorted services, change
     count and the title of the earliest row that has one."""

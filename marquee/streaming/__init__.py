@@ -8,7 +8,9 @@ reads no file twice, and a new checkpoint with a new store replays everything.
 """
 
 from marquee.streaming.availability import stream_availability
+from marquee.streaming.corrections import stream_corrections
+from marquee.streaming.folder import route_folder
 from marquee.streaming.ingest import ingest_new_files, landed_stream
 from marquee.streaming.merge import stream_merge
 
-__all__ = ["ingest_new_files", "landed_stream", "stream_availability", "stream_merge"]
+__all__ = ["ingest_new_files", "landed_stream", "route_folder", "stream_availability", "stream_corrections", "stream_merge"]
