@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.cleaning import imdb_lenient, is_empty
+from marquee.session import bounded_broadcast, materialize
 from marquee.sources.landed import (
-    vfirst_nonempty_text, vfirst_present, vget, vhas, vis_array, vis_object,
+    readable, vfirst_nonempty_text, vfirst_present, vget, vhas, vis_array, vis_object,
 )
 
+
 def _no_items() -> Column:
     return F.array().cast("array<variant>")
 
@@ -305,10 +307,59 @@ def flat_items(batches: DataFrame, cap: int | None = None, raw_chars: int | None
     )
 
 
+def payload_records(batches: DataFrame) -> DataFrame:
+    """Every single record of every batch, whatever the payload's shape.
+
+    Records are the objects of an array payload, else of its ``data`` array, else of its
+    ``results`` array; any other object is one record. An element whose own ``data`` is an object
+    stands for that object. ``record_pos`` counts all elements. ``fields`` are the record's names.
+    """
+    p = F.col("payload")
+    arrays = F.coalesce(vget(p, "$", "array<variant>"), vget(p, "$.data", "array<variant>"), vget(p, "$.results", "array<variant>"))
+    single = arrays.isNull()
+    items = batches.filter(~single | vis_object(p)).select(
+        "file_id", "batch_pos", single.alias("single"), F.posexplode(F.coalesce(arrays, F.array(p))).alias("record_pos", "item"))
+    inner = F.variant_get("item", "$.data", "variant")
+    record = F.when(~F.col("single") & vis_object(inner), inner).otherwise(F.col("item"))
+    records = items.filter(vis_object("item")).withColumn("record", record)
+    return records.select("file_id", "batch_pos", F.col("record_pos").cast("int").alias("record_pos"),
+                          F.array_sort(F.map_keys(vget("record", "$", "map<string,variant>"))).alias("fields"),
+                          F.to_json("record").alias("record"))
+
+
+def source_envelopes(files: DataFrame) -> DataFrame:
+    """Envelopes of the files that hold one source's collection, tagged with their source.
+
+    Such a file is a JSON array and named by its source and a time stamp. Of a repeated name
+    the row with the smallest ``file_id`` counts. Combined collections are left out.
+    """
+    name = r"^(.+)_([0-9]{8})_[0-9]{6}\.json\z"
+    source, day = F.regexp_extract("file_name", name, 1), F.try_to_date(F.regexp_extract("file_name", name, 2), "yyyyMMdd")
+    named = files.withColumns({"category": source, "day": day}).filter(~F.col("category").isin("", "fresh_data") & F.col("day").isNotNull())
+    arrays = materialize(readable(named).select("file_id", "file_name", "category", "day", vget("doc", "$", "array<variant>").alias("items"))
+                         .filter(F.col("items").isNotNull()))
+    first = arrays.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
+    items = arrays.join(bounded_broadcast(first), ["file_name", "file_id"], "left_semi").select(
+        "file_name", "category", "day", F.posexplode("items").alias("pos", "item")).filter(vis_object("item"))
+    fields = F.map_filter(vget("item", "$", "map<string,variant>"), lambda k, _: k != "_source_category")
+    tag = F.create_map(F.lit("_source_category"), F.col("category").cast("variant"))
+    return items.select("file_name", "category", "day", "pos", F.to_json(F.map_concat(fields, tag)).alias("envelope"))
+
+
+def collection_labels(envelopes: DataFrame) -> DataFrame:
+    """One row for each day's collection: its date, the seven days before as a label, and what
+    it holds. ``last`` is the place of its last envelope."""
+    text = lambda day: F.date_format(day, "yyyy-MM-dd")
+    return envelopes.groupBy("day").agg(
+        F.count("*").alias("envelopes"), F.array_sort(F.collect_set("category")).alias("categories"),
+        F.max(F.struct("file_name", "pos")).alias("last")).select(
+        text("day").alias("collection_date"), text(F.date_sub("day", 7)).alias("range_start"), text("day").alias("range_end"),
+        F.size("categories").alias("total_sources"), "envelopes", "categories", "day", "last")
+
+
 def combined_collections(files: DataFrame) -> DataFrame:
     """Summary of combined collection files: their date label (never a filter), declared and
     actual envelope counts, and the categories present."""
-    from marquee.sources.landed import readable
     d = readable(files).filter(vis_object("doc") & vis_array(F.variant_get(F.col("doc"), "$.results", "variant")))
     results = vget("doc", "$.results", "array<variant>")
     cats = F.transform(results, lambda x: F.try_variant_get(x, "$._source_category", "string"))

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
+from marquee.operators import feeds as fx
+from marquee.operators import ids
 from marquee.session import read_table, run_folder
+from marquee.sources import landed
 from marquee.sources.catalog import added_columns, publish_snapshot
 
 
@@ -55,3 +58,18 @@ def publish_catalog_snapshot(spark: SparkSession, base: str) -> DataFrame:
                                          source_path=source) is not None
         rows.append((name, extra, published))
     return spark.createDataFrame(rows, "candidate string, added_columns array<string>, published boolean")
+
+
+def catalog_id_backfill(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """The catalog's ids after missing ones were filled from pairs that catalog, history and
+    ranking titles agree on. The filled catalog is written as a new snapshot, with the pairs that
+    disagree beside it."""
+    catalog = read_table(spark, base, "title_master")
+    ranking = fx.ranking_title_records(landed.batches(read_table(spark, base, "landed_files")))
+    pairs = ids.id_pairs(catalog, read_table(spark, base, "availability_history"), ranking)
+    result = ids.backfill_ids(catalog, pairs)
+    if write:
+        folder = run_folder(spark, "id_backfill")
+        result.conflicts.write.mode("errorifexists").parquet(f"{folder}/conflicts")
+        publish_snapshot(result.catalog.drop("filled"), catalog.schema, f"{folder}/catalog", source_path=f"{base}/title_master.parquet")
+    return result.catalog.select("row_pos", "imdb_id", "tmdb_id", "filled")

@@ -13,7 +13,7 @@ from marquee.functions.dates import name_time
 from marquee.operators import feeds as fx
 from marquee.operators import routing as rt
 from marquee.operators.merge import first_in_feed_order
-from marquee.session import read_table, run_folder
+from marquee.session import materialize, read_table, run_folder
 from marquee.sources import landed, sinks
 
 # Sources the collector is expected to deliver every run.
@@ -185,3 +185,17 @@ def envelope_landing(spark: SparkSession, base: str) -> DataFrame:
     b = _batches(spark, base)
     target = run_folder(spark, "envelopes")
     return sinks.land_envelopes(b, target)
+
+
+def payload_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every single record of every landed batch with its field names, whatever the payload's shape."""
+    return fx.payload_records(landed.batches(read_table(spark, base, "landed_files")))
+
+
+def build_combined_collections(spark: SparkSession, base: str) -> DataFrame:
+    """Combine each day's files of single sources into one collection document, written as JSON
+    with its date range and tagged envelopes. Returns what each document holds."""
+    envelopes = materialize(fx.source_envelopes(read_table(spark, base, "landed_files")))
+    labels = materialize(fx.collection_labels(envelopes))
+    sinks.write_collections(envelopes, labels, run_folder(spark, "combined_collections"))
+    return labels.drop("day", "last")

@@ -96,3 +96,22 @@ def read_store(like: DataFrame, target: str, batch_id: str | None = None) -> Dat
     schema = like.schema if batch_id is None else like.withColumn("batch_id", F.lit("")).schema
     rows = like.sparkSession.read.schema(schema).parquet(target)
     return rows if batch_id is None else rows.filter(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def write_collections(envelopes: DataFrame, labels: DataFrame, target: str) -> None:
+    """Write each day's envelopes as one JSON document under ``collection_date=<date>``.
+
+    A document goes out line by line: its labels, an envelope per line in order of file and
+    place, and the end. One task writes a document, as it is one file, but never holds it whole.
+    """
+    labels = F.broadcast(labels)  # one row per day
+    head = F.to_json(F.struct("collection_date", F.struct(F.col("range_start").alias("start"), F.col("range_end").alias("end")).alias("date_range"),
+                              "total_sources"))
+    start = labels.withColumn("head", head).select(
+        "collection_date", F.lit(0).alias("part"), F.lit("").alias("file_name"), F.lit(0).alias("pos"),
+        F.expr("concat(substring(head, 1, length(head) - 1), ', \"results\": [')").alias("value"))
+    end = labels.select("collection_date", F.lit(2), F.lit(""), F.lit(0), F.lit("]}"))
+    comma = F.when(F.struct("file_name", "pos") == F.col("last"), F.lit("")).otherwise(F.lit(","))
+    lines = envelopes.join(labels, "day").select("collection_date", F.lit(1), "file_name", "pos", F.concat("envelope", comma))
+    start.union(lines).union(end).repartition("collection_date").sortWithinPartitions("collection_date", "part", "file_name", "pos") \
+        .select("collection_date", "value").write.mode("errorifexists").partitionBy("collection_date").text(target)
