@@ -140,6 +140,18 @@ def upsert_ranking_titles(catalog: DataFrame, records: DataFrame) -> UpsertResul
     return UpsertResult(_changed_cells(catalog, patch, targets, fill=True), targets, _aligned(new_rows, catalog))
 
 
+def upsert_feeds(catalog: DataFrame, records: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Both upserts of routed records in turn: (the whole catalog afterwards with ``is_new``, one
+    row with the number of new titles and of known ones that changed)."""
+    titles = upsert_titles(catalog, records["title_items"])
+    with_titles = titles.applied(catalog)
+    ranked = upsert_ranking_titles(with_titles.drop("is_new"), records["ranking_titles"])
+    added = titles.added.select("row_pos").union(ranked.added.select("row_pos"))
+    changed = titles.patch.select("row_pos").union(ranked.patch.select("row_pos")).distinct().join(added, "row_pos", "left_anti")
+    counts = single_row(added.agg(F.count("*").alias("new_titles")), changed.agg(F.count("*").alias("updated_titles")))
+    return ranked.applied(with_titles), counts
+
+
 VIEWERSHIP_COLUMNS = ["file_id", "batch_pos", "record_pos", "imdb_id", "tmdb_id", "title", "views", "hours_viewed",
                       "points", "ranking", "collection_date"]
 

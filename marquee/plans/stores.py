@@ -99,11 +99,9 @@ def publish_stores(spark: SparkSession, base: str, records: dict[str, DataFrame]
     (see ``operators.stores.store_records``). Returns the rows each store gained or changed."""
     written = {}
     catalog = read_table(spark, base, "title_master")
-    titles = st.upsert_titles(catalog, records["title_items"])
-    with_titles = titles.applied(catalog)
-    ranked = st.upsert_ranking_titles(with_titles.drop("is_new"), records["ranking_titles"])
-    publish_snapshot(ranked.applied(with_titles).drop("is_new"), catalog.schema, f"{folder}/BFD", source_path=f"{base}/title_master.parquet")
-    written["BFD"] = sum(sum(upsert.counts.first()) for upsert in (titles, ranked))
+    upserted, counts = st.upsert_feeds(catalog, records)
+    publish_snapshot(upserted.drop("is_new"), catalog.schema, f"{folder}/BFD", source_path=f"{base}/title_master.parquet")
+    written["BFD"] = sum(counts.first())
 
     sinks.append_partitioned(records["viewership"], f"{folder}/VIEWS_TRAINING", ["source", "collection_date"])
     written["VIEWS_TRAINING"] = records["viewership"].count()
@@ -155,19 +153,13 @@ def routing_data_gains(spark: SparkSession, base: str) -> DataFrame:
     viewership records, signal records, countries whose services were updated, availability
     changes the history gains, and their total of new data points (new titles, viewership,
     signals and availability changes)."""
-    routed = _classified(spark, base)
-    catalog = read_table(spark, base, "title_master")
-    up = st.upsert_titles(catalog, st.title_records(routed.filter(F.col("target") == "BFD")))
-    views = st.viewership_records(routed.filter(F.col("target") == "VIEWS_TRAINING"))
-    countries = av.country_payload_services(routed.filter(F.col("target") == "COMPONENTS"))
-    entries = av.history_entries(fx.resolve_changes(routed.filter(F.col("target") == "PLATFORM_MASTER")))
-    added = av.unseen_entries(read_table(spark, base, "availability_history"), entries)
-    signals = st.signal_records(routed.filter(F.col("target") == "ABSTRACT_DATA"), AS_OF)
+    records = st.store_records(materialize(_classified(spark, base)), AS_OF)
+    added = av.unseen_entries(read_table(spark, base, "availability_history"), records["availability"])
     gains = single_row(
-        up.counts.select(F.col("new_titles").cast("bigint"), F.col("updated_titles").cast("bigint")),
-        views.agg(F.count("*").alias("viewership_records")),
-        signals.agg(F.count("*").alias("signals")),
-        countries.agg(F.count_distinct("country_code").alias("countries_updated")),
+        st.upsert_feeds(read_table(spark, base, "title_master"), records)[1],
+        records["viewership"].agg(F.count("*").alias("viewership_records")),
+        records["signals"].agg(F.count("*").alias("signals")),
+        records["country_services"].agg(F.count_distinct("country_code").alias("countries_updated")),
         added.agg(F.count("*").alias("platform_changes")),
     )
     return gains.select(

@@ -67,7 +67,7 @@ def test_days_without_data(spark, small_dir, tmp_path):
 
 def test_every_routed_batch_is_written_or_set_aside(spark, small_dir, tmp_path):
     base = _base(spark, small_dir, tmp_path / "b", [(f"mixed_{STAMP}", [
-        _envelope("flixpatrol", "titles", {"data": [{"data": {"id": "f1", "title": "F"}}]}),
+        _envelope("flixpatrol", "titles", {"data": [{"data": {"id": "f1", "title": "F", "imdbId": 999000001}}]}),
         _envelope("disney_plus", "catalog", {"items": [{"id": 1}]}),
         _envelope("imdb", "chart", {"title": "I"}),
         _envelope("omdb", "details", {"Title": "O", "Runtime": "90 min", "views": 152}),
@@ -82,15 +82,16 @@ def test_every_routed_batch_is_written_or_set_aside(spark, small_dir, tmp_path):
     before = set(os.listdir(root)) if os.path.exists(root) else set()
     written = {r.target: r.written for r in stores.dispatch_batches(spark, base).collect()}
     run, = set(os.listdir(root)) - before
-    assert written == {"BFD": 2, "VIEWS_TRAINING": 1, "COMPONENTS": 0, "PLATFORM_MASTER": 1, "ABSTRACT_DATA": 1}
+    assert written == {"BFD": 3, "VIEWS_TRAINING": 1, "COMPONENTS": 0, "PLATFORM_MASTER": 1, "ABSTRACT_DATA": 1}
     aside = spark.read.parquet(f"{root}/{run}/unwritten").collect()
     assert {(r.target, r.source, r.batch_type) for r in aside} == {
-        ("BFD", "flixpatrol", "titles"), ("COMPONENTS", "disney_plus", "catalog"), ("BFD", "imdb", "chart"), ("BFD", "tmdb", "movie_genres"),
+        ("COMPONENTS", "disney_plus", "catalog"), ("BFD", "imdb", "chart"), ("BFD", "tmdb", "movie_genres"),
         ("VIEWS_TRAINING", "omdb", "details"), ("VIEWS_TRAINING", "omdb", "numbers"),
         ("PLATFORM_MASTER", "fresh", "log")}
     assert json.loads(next(r.envelope for r in aside if r.source == "imdb"))["data"] == {"title": "I"}
     new = spark.read.parquet(f"{root}/{run}/BFD").where("tmdb_id in (999000001, -7)")
     assert new.select("row_pos").distinct().count() == 2
+    assert spark.read.parquet(f"{root}/{run}/BFD").where("imdb_id = 'tt999000001' and title = 'F'").count() == 1
 
 
 def test_merging_history_again_adds_nothing(spark, small_dir, tmp_path):
