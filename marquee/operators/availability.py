@@ -109,6 +109,18 @@ def availability_spans(history: DataFrame) -> DataFrame:
         *SPAN, F.col("changed_at").alias("started_at"), "ended_at")
 
 
+def lineup_by_day(spans: DataFrame) -> DataFrame:
+    """Titles that joined and left each service's line-up in a country on a day, and its size at
+    the day's end; only days on which it changed. A title is in it while a span is open at
+    the day's end, so one that leaves and returns within a day stays."""
+    edge = lambda time, step: F.struct(F.to_date(time).alias("day"), F.lit(step).alias("step"))
+    steps = spans.select(*SPAN, F.explode(F.array(edge("started_at", 1), edge("ended_at", -1))).alias("e")).select(*SPAN, "e.*")
+    moved = steps.filter("day is not null").groupBy(*SPAN, "day").agg(F.sum("step").alias("step")).filter("step != 0")
+    days = moved.groupBy("country", "service", "day").agg(F.count_if(F.col("step") > 0).alias("added"), F.count_if(F.col("step") < 0).alias("removed"))
+    so_far = Window.partitionBy("country", "service").orderBy("day")  # a row per day at most
+    return days.withColumn("titles", F.sum(F.col("added") - F.col("removed")).over(so_far))
+
+
 def views_in_spans(spans: DataFrame, facts: DataFrame) -> DataFrame:
     """Total views and weeks with views of every span, also of those without any.
 

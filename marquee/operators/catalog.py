@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.cleaning import imdb_lenient, imdb_strict, is_empty, nullify_empty, strip_ws, tmdb_key
+from marquee.functions.cleaning import (
+    imdb_catalog_key_padded, imdb_lenient, imdb_strict, is_empty, nullify_empty, strip_ws, tmdb_key,
+)
 from marquee.session import single_row
 
 
@@ -143,3 +145,21 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "row_pos",
         for i, c in enumerate(cols)
     ]))
     return j.select(key, F.explode(cells).alias("c")).select(key, "c.column_name", "c.old_value", "c.new_value")
+
+
+def validate(catalog: DataFrame) -> DataFrame:
+    """Every row with ``failed``, the names of the rules that it fails, and ``valid``:
+
+    * ``imdb_id``    -- 'tt' and at least seven digits, once bare digits are padded;
+    * ``tmdb_id``    -- at least 1;
+    * ``popularity`` -- not negative.
+
+    Rules judge only values that are there; an empty cell fails none.
+    """
+    rules = [
+        ("imdb_id", is_empty("imdb_id") | imdb_catalog_key_padded("imdb_id").rlike(r"^tt[0-9]{7,}\z")),
+        ("tmdb_id", F.col("tmdb_id") >= 1),
+        ("popularity", is_empty("tmdb_popularity", T.DoubleType()) | (F.col("tmdb_popularity") >= 0)),
+    ]
+    failed = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(True)), F.lit(name)) for name, ok in rules]))
+    return catalog.withColumn("failed", failed).withColumn("valid", F.size("failed") == 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.cleaning import is_empty, strip_ws
 from marquee.functions.dates import first_written_date
-from marquee.session import bounded_broadcast
+from marquee.session import bounded_broadcast, fits_broadcast, materialize
 
 PENDING_DATE = "9999-12-31"
 OPEN_STATUSES = ["Unknown", "Upcoming"]
@@ -34,10 +34,13 @@ def page_dates(pages: DataFrame) -> DataFrame:
                         first_written_date(F.col("html")).alias("page_date"))
 
 
-def latest_page_dates(pages: DataFrame) -> DataFrame:
-    """Page date of the latest fetched page per IMDb id."""
-    return page_dates(pages).groupBy("imdb_id").agg(
-        F.max_by("page_date", F.struct("fetched_at", F.col("page_date").isNotNull())).alias("page_date"))
+def latest_page_dates(pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """Page date of the latest fetched page of each of ``ids`` (one column). Only those pages
+    are searched; of several fetched at once the latest date counts."""
+    wanted = bounded_broadcast(ids.toDF("imdb_id").filter("imdb_id is not null").distinct())
+    latest = pages.join(wanted, "imdb_id", "left_semi").groupBy("imdb_id").agg(F.max("fetched_at").alias("fetched_at"))
+    found = page_dates(pages.join(bounded_broadcast(latest), ["imdb_id", "fetched_at"], "left_semi"))
+    return found.groupBy("imdb_id").agg(F.max("page_date").alias("page_date"))
 
 
 def resolve(todo: DataFrame, films: DataFrame, seasons: DataFrame, pages: DataFrame) -> DataFrame:
@@ -51,9 +54,9 @@ def resolve(todo: DataFrame, films: DataFrame, seasons: DataFrame, pages: DataFr
     f = films.where(~is_empty("release_date")).groupBy("tmdb_id").agg(F.min("release_date").alias("film_date"))
     s = seasons.where(~is_empty("air_date")).groupBy("tmdb_id", "season_number").agg(
         F.min("air_date").alias("season_date"))
-    p = latest_page_dates(pages).select(F.col("imdb_id").alias("page_key"), "page_date")
     t = todo.select("row_pos", "fc_uid", "tmdb_id", "title_type", "season_number",
                     strip_ws(F.col("imdb_id")).alias("page_key"))
+    p = latest_page_dates(pages, t.filter(F.col("page_key").startswith("tt")).select("page_key")).withColumnRenamed("imdb_id", "page_key")
     j = t.join(f, "tmdb_id", "left").join(s, ["tmdb_id", "season_number"], "left").join(p, "page_key", "left")
     tmdb_date = (F.when(F.col("tmdb_id").isNull(), F.lit(None))
                  .when(F.col("title_type") == "film", F.col("film_date"))
@@ -72,14 +75,14 @@ def apply(catalog: DataFrame, resolved: DataFrame, today: str, as_of: str, dry_r
     confirmed, and becomes Released when the date is on or before ``today``. When rows of
     one fc_uid resolve differently, the greatest row_pos wins. One audit row per change."""
     found = resolved.filter(F.col("outcome") == "FOUND")
-    win = found.groupBy("fc_uid").agg(F.max_by(F.struct("new_date", "source"), "row_pos").alias("w")) \
-        .select("fc_uid", F.col("w.new_date").alias("_new_date"), F.col("w.source").alias("_source"))
+    win = materialize(found.groupBy("fc_uid").agg(F.max_by(F.struct("new_date", "source"), "row_pos").alias("w"))
+                      .select("fc_uid", F.col("w.new_date").alias("_new_date"), F.col("w.source").alias("_source")))
     audit = win.select("fc_uid", F.col("_new_date").alias("new_premiere_date"), F.col("_source").alias("source"),
                        F.lit(as_of).cast("timestamp_ntz").alias("timestamp"), F.lit(not dry_run).alias("applied"))
     cols = catalog.columns
     # The winners are a fraction of the catalog; broadcast when their count allows, so the wide
     # catalog is not shuffled.
-    j = catalog.join(bounded_broadcast(win), "fc_uid", "left")
+    j = catalog.join(F.broadcast(win) if fits_broadcast(win) else win, "fc_uid", "left")
     hit = F.col("_new_date").isNotNull()
     updated = j.withColumns({
         "premiere_date": F.when(hit, F.col("_new_date")).otherwise(F.col("premiere_date")),

@@ -73,6 +73,11 @@ def _last_row(catalog: DataFrame) -> int:
     return -1 if top is None else top
 
 
+def with_new_flag(snapshot: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A published upsert of ``catalog`` with ``is_new``; new rows stand after all others."""
+    return snapshot.withColumn("is_new", F.col("row_pos") > _last_row(catalog))
+
+
 def upsert_titles(catalog: DataFrame, records: DataFrame) -> UpsertResult:
     """Update three score columns of known titles and append unknown ones.
 
@@ -220,3 +225,24 @@ def store_records(routed: DataFrame, as_of: str) -> dict[str, DataFrame]:
         "unwritten": unwritten_batches(routed),
         "skipped": of("SKIP").select("file_id", "file_name", "batch_pos", "source", "batch_type", "skip_reason", "record_count"),
     }
+
+
+def write_audit(routed: DataFrame) -> DataFrame:
+    """Per batch with records for a store: its target and key field, the number of records, and the
+    keys of its first five records that have one. A record's key is its IMDb id, or its TMDB id
+    if it has none; TMDB titles go by their TMDB id alone."""
+    kinds = [
+        ("BFD", "tmdb_id", fx.tmdb_items(routed), "item_pos"),
+        ("BFD", "imdb_id", fx.ranking_title_records(routed), "item_pos"),
+        ("VIEWS_TRAINING", "imdb_id", viewership_records(routed), "record_pos"),
+        ("PLATFORM_MASTER", "imdb_id", fx.availability_changes(routed), "change_pos"),
+    ]
+    rows = None
+    for target, field, records, pos in kinds:
+        tmdb = F.when(F.col("tmdb_id") != 0, F.col("tmdb_id").cast("string"))
+        key = tmdb if field == "tmdb_id" else F.coalesce(F.when(F.col("imdb_id") != "", F.col("imdb_id")), tmdb)
+        found = records.select("file_id", "batch_pos", F.lit(target).alias("target"), F.lit(field).alias("key_field"), F.col(pos).alias("pos"), key.alias("key"))
+        rows = found if rows is None else rows.union(found)
+    keyed = F.when(F.col("key").isNotNull(), F.struct("pos", "key"))
+    return rows.groupBy("file_id", "batch_pos", "target", "key_field").agg(
+        F.count("*").alias("records"), F.slice(F.array_sort(F.collect_list(keyed)), 1, 5)["key"].alias("sample_keys"))

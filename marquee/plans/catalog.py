@@ -73,3 +73,14 @@ def catalog_id_backfill(spark: SparkSession, base: str, write: bool = True) -> D
         result.conflicts.write.mode("errorifexists").parquet(f"{folder}/conflicts")
         publish_snapshot(result.catalog.drop("filled"), catalog.schema, f"{folder}/catalog", source_path=f"{base}/title_master.parquet")
     return result.catalog.select("row_pos", "imdb_id", "tmdb_id", "filled")
+
+
+def validate_catalog(spark: SparkSession, base: str, write: bool = True) -> DataFrame:
+    """Every catalog row with the declared rules that its ids and popularity fail. Valid rows and
+    rejects are written apart, whole (``valid=true`` and ``valid=false``)."""
+    checked = cat.validate(read_table(spark, base, "title_master"))
+    if write:
+        root = run_folder(spark, "catalog_checks")
+        checked.write.partitionBy("valid").mode("errorifexists").parquet(root)
+        checked = spark.read.schema(checked.schema).parquet(root)
+    return checked.select("row_pos", "fc_uid", "failed", "valid")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import routing as rt
-from marquee.session import read_table
+from marquee.session import materialize, read_table
 from marquee.sources import landed
 
 
@@ -33,7 +33,7 @@ def routing_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, base: str) -> DataFrame:
-    files = read_table(spark, base, "landed_files")
+    files = materialize(landed.parse_files(read_table(spark, base, "landed_files")).drop("body"))
     return rt.run_totals(files, rt.route(rt.classify(landed.batches(files))))
 
 

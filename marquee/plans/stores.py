@@ -40,9 +40,9 @@ def title_upsert(spark: SparkSession, base: str, write: bool = True,
     if write:
         folder = run_folder(spark, "title_upsert")
         result.counts.write.mode("errorifexists").parquet(f"{folder}/counts")
-        # The snapshot keeps the catalog schema; the new-row flag stays in the result.
-        publish_snapshot(out.drop("is_new"), catalog.schema, f"{folder}/catalog",
-                         source_path=f"{base}/title_master.parquet")
+        written = publish_snapshot(out.drop("is_new"), catalog.schema, f"{folder}/catalog",
+                                   source_path=f"{base}/title_master.parquet")
+        out = st.with_new_flag(spark.read.parquet(written), catalog)
     return out.select(*columns) if columns else out
 
 
@@ -58,7 +58,8 @@ def ranking_title_upsert(spark: SparkSession, base: str, write: bool = True) ->
         folder = run_folder(spark, "ranking_title_upsert")
         result.counts.write.mode("errorifexists").parquet(f"{folder}/counts")
         records.filter(~st.has_title_key()).write.mode("errorifexists").parquet(f"{folder}/without_id")
-        publish_snapshot(out.drop("is_new"), catalog.schema, f"{folder}/catalog", source_path=f"{base}/title_master.parquet")
+        written = publish_snapshot(out.drop("is_new"), catalog.schema, f"{folder}/catalog", source_path=f"{base}/title_master.parquet")
+        out = st.with_new_flag(spark.read.parquet(written), catalog)
     return out.select("row_pos", "imdb_id", "tmdb_id", "title", "premiere_date", "overview", "runtime_minutes", "budget",
                       "flixpatrol_id", "is_new")
 
@@ -166,3 +167,9 @@ def routing_data_gains(spark: SparkSession, base: str) -> DataFrame:
         "new_titles", "updated_titles", "viewership_records", "signals", "countries_updated", "platform_changes",
         (F.col("new_titles") + F.col("viewership_records") + F.col("signals") + F.col("platform_changes"))
         .alias("total_new_data_points"))
+
+
+def title_write_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per batch whose records a routing run writes: target, key field, records and the keys of
+    the first five that have one."""
+    return st.write_audit(materialize(_classified(spark, base)))

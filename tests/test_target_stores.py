@@ -156,3 +156,20 @@ def test_every_kind_of_batch_has_stored_records(spark, mid_dir):
     lost = whole.exceptAll(taken.distinct()).join(routed, ["file_id", "batch_pos"])
     # Only lists without a single usable item leave nothing.
     assert {r.target for r in lost.collect()} <= {"BFD"}
+
+
+def test_write_audit_counts_what_is_written(spark, mid_dir):
+    batches = landed.batches(read_table(spark, mid_dir, "landed_files"))
+    written = {"tmdb": (landing.tmdb_titles(spark, mid_dir), "item_pos"), "ranking": (feeds.ranking_title_records(batches), "item_pos"),
+               "views": (stores.viewership_append(spark, mid_dir), "record_pos"), "changes": (feeds.availability_changes(batches), "change_pos")}
+    want = {}
+    for kind, (rows, pos) in written.items():
+        for r in sorted(rows.collect(), key=lambda r: r[pos]):
+            keys = [None if kind == "tmdb" else r.imdb_id, r.tmdb_id]
+            n, found = want.setdefault((r.file_id, r.batch_pos), [0, []])
+            want[r.file_id, r.batch_pos][0] += 1
+            found += [str(k) for k in keys if k][:1]
+    got = stores.title_write_audit(spark, mid_dir).collect()
+    assert {(r.file_id, r.batch_pos): [r.records, r.sample_keys] for r in got} == {k: [n, found[:5]] for k, (n, found) in want.items()}
+    assert len(got) == len(want) and {(r.target, r.key_field) for r in got} == {
+        ("BFD", "tmdb_id"), ("BFD", "imdb_id"), ("VIEWS_TRAINING", "imdb_id"), ("PLATFORM_MASTER", "imdb_id")}
