@@ -95,7 +95,7 @@ def signal_log_append(spark: SparkSession, base: str, store: str | None = None,
         "file_id", "batch_pos", "signal_type", "source", "signal_time", "data")
 
 
-def publish_stores(spark: SparkSession, base: str, records: dict[str, DataFrame], folder: str) -> dict[str, int]:
+def publish_stores(records: dict[str, DataFrame], spark: SparkSession, base: str, folder: str) -> dict[str, int]:
     """Write every target store under ``folder`` from the stored ``records`` of routed batches
     (see ``operators.stores.store_records``). Returns the rows each store gained or changed."""
     written = {}
@@ -143,7 +143,7 @@ def dispatch_batches(spark: SparkSession, base: str, dry_run: bool = False) -> D
         for name, df in st.store_records(routed, AS_OF).items():
             df.write.mode("errorifexists").parquet(f"{folder}/records/{name}")
             records[name] = spark.read.schema(df.schema).parquet(f"{folder}/records/{name}")
-        written = publish_stores(spark, base, records, folder)
+        written = publish_stores(records, spark, base, folder)
     counts = routed.groupBy("target").agg(F.count("*").alias("batches"), F.sum("record_count").cast("bigint").alias("records"))
     gained = F.create_map(*[F.lit(x) for pair in written.items() for x in pair]) if written else F.lit(None).cast("map<string,int>")
     return counts.withColumn("written", F.try_element_at(gained, F.col("target")).cast("bigint"))

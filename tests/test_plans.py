@@ -13,7 +13,7 @@ from marquee.plans import views
 from marquee.plans.merging import merge_feeds
 from marquee.session import read_table
 
-STREAMING = {"incremental_file_ingest", "availability_stream", "merge_stream"}
+STREAMING = {"incremental_file_ingest", "availability_stream", "merge_stream", "view_corrections_stream"}
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|"
                        r"MapInPandas|FlatMapGroupsInPandas|PythonUDF")
 
