@@ -88,15 +88,19 @@ def latest_row_per_title(catalog: DataFrame, cols: list[str]) -> DataFrame:
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("row_pos")).alias("_r")).select("fc_uid", "_r.*")
 
 
+def calibration_factor(series_factor: float = SERIES_FACTOR, film_factor: float = FILM_FACTOR):
+    """Factor of a row's ``title_type``; 1 where it has none."""
+    return (F.when(F.col("title_type") == "tv_show", F.lit(series_factor))
+            .when(F.col("title_type").isNotNull(), F.lit(film_factor)).otherwise(F.lit(1.0)))
+
+
 def calibrate(views: DataFrame, catalog: DataFrame, series_factor: float = SERIES_FACTOR,
               film_factor: float = FILM_FACTOR) -> DataFrame:
     """Views times the calibration factor of the title's type (latest catalog row); an
     unknown title keeps factor 1."""
     types = latest_row_per_title(catalog, ["title_type"])
     joined = split_hot_join(views.filter(F.col("views").isNotNull()), types, "fc_uid", "left")
-    factor = (F.when(F.col("title_type") == "tv_show", F.lit(series_factor))
-              .when(F.col("title_type").isNotNull(), F.lit(film_factor)).otherwise(F.lit(1.0)))
-    return joined.withColumn("calibrated", F.col("views") * factor)
+    return joined.withColumn("calibrated", F.col("views") * calibration_factor(series_factor, film_factor))
 
 
 def top_titles_per_country(views: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
