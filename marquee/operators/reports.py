@@ -47,6 +47,20 @@ def daily_versions(reports: DataFrame, columns: list[str]) -> DataFrame:
         .select("line_id", "day", "v.*", "reports")
 
 
+def figure_versions(reports: DataFrame) -> DataFrame:
+    """:func:`daily_versions` with the day on which the next one landed (``replaced``), null for
+    the current version. Rows that have it already are left as they are.
+
+    A figure is one week in one place, so all its reports go to one task, and are moved only once.
+    """
+    if "replaced" in reports.columns:
+        return reports
+    own = [c for c in ("fc_uid", "country", "platform", "period_end", "views") if c in reports.columns]
+    moved = reports.select("line_id", "report_id", "landed_at", *own).repartition("line_id")
+    return daily_versions(moved, own).drop("reports") \
+        .withColumn("replaced", F.lead("day").over(Window.partitionBy("line_id").orderBy("day")))
+
+
 def completeness(reports: DataFrame) -> DataFrame:
     """How much of each platform's views was known so many days after the weeks' ends.
 
@@ -100,53 +114,52 @@ def _known_after(time: str | Column) -> Column:
 
 
 def past_views(reports: DataFrame, weeks: DataFrame) -> DataFrame:
-    """``weeks`` (fc_uid, period_end) with the title's views in earlier weeks as they were known
-    before the week began; null when no figure was.
+    """Each of ``weeks`` (fc_uid, period_end) once, with its number of rows there (``rows``) and the
+    title's views in earlier weeks as they were known before the week began; null when no figure was.
+    ``reports`` may be their :func:`figure_versions`.
 
     A version adds its views from the day it lands and takes them back on the day the next one
     does. These changes are summed by title and day, and a running sum gives every week its value.
     """
-    in_time = Window.partitionBy("line_id").orderBy("day")
-    versions = daily_versions(reports, ["fc_uid", "period_end", "views"]) \
-        .withColumn("replaced", F.lead("day").over(in_time)).filter("views >= 0")
+    versions = figure_versions(reports).filter("views >= 0")
     change = lambda day, sign: F.when(F.col(day).isNotNull(), F.struct(
         F.greatest(_known_after(day), F.unix_date("period_end")).alias("day"), (F.col("views") * sign).alias("views"),
         F.lit(sign).alias("figures")))
     changes = versions.select("fc_uid", F.explode(F.array_compact(F.array(change("day", 1), change("replaced", -1)))).alias("c")) \
         .select("fc_uid", "c.*")
     days = changes.unionByName(weeks.select("fc_uid", F.unix_date("period_end").alias("day"), "period_end"), allowMissingColumns=True) \
-        .groupBy("fc_uid", "day").agg(*[F.sum(c).alias(c) for c in ("views", "figures")], F.max("period_end").alias("period_end"))
+        .groupBy("fc_uid", "day").agg(*[F.sum(c).alias(c) for c in ("views", "figures")], F.max("period_end").alias("period_end"),
+                                    F.count("period_end").alias("rows"))
     before = Window.partitionBy("fc_uid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return days.select("fc_uid", "period_end", F.when(F.sum("figures").over(before) > 0, F.sum("views").over(before)).alias("past_views")) \
+    return days.select("fc_uid", "period_end", "rows", F.when(F.sum("figures").over(before) > 0, F.sum("views").over(before)).alias("past_views")) \
         .filter("period_end is not null")
 
 
 def known_popularity(items: DataFrame, weeks: DataFrame) -> DataFrame:
-    """``weeks`` (fc_uid, tmdb_id, period_end) with the title's last popularity among the items
+    """``weeks`` (fc_uid, tmdb_id, period_end and others) with the title's last popularity among the items
     (``signals.dated_popularity``) that had landed before the week began."""
     landed = items.groupBy("tmdb_id", _known_after("modified_at").alias("day")).agg(F.max(F.struct("at", "popularity")).alias("last"))
     rows = landed.unionByName(weeks.withColumn("day", F.unix_date("period_end")), allowMissingColumns=True)
     # Titles without an id are kept apart, so that they don't meet in one task.
     before = Window.partitionBy("tmdb_id", F.when(F.col("tmdb_id").isNull(), F.col("fc_uid"))).orderBy("day") \
         .rangeBetween(Window.unboundedPreceding, -1)
-    return rows.select("fc_uid", "period_end", F.max("last").over(before)["popularity"].alias("popularity")).filter("period_end is not null")
+    return rows.select(*weeks.columns, F.max("last").over(before)["popularity"].alias("popularity")).filter("period_end is not null")
 
 
-def training_rows(reports: DataFrame, figures: DataFrame, catalog: DataFrame, spans: DataFrame, items: DataFrame) -> DataFrame:
+def training_rows(versions: DataFrame, catalog: DataFrame, spans: DataFrame, items: DataFrame) -> DataFrame:
     """Every usable current figure as a label, with what was known of its title when the week
     began: views in earlier weeks, popularity and whether the service carried it.
 
-    Features of a title's week are computed once and joined to its figures with hot weeks split off.
+    ``versions`` are the stored :func:`figure_versions`, which are read several times. Features of a
+    title's week are computed once and joined to its figures with hot weeks split off.
     """
-    ids = latest_row_per_title(catalog, ["tmdb_id"]).withColumn("tmdb_id", F.nullif("tmdb_id", F.lit(0)))
-    usable = figures.filter("views >= 0")
-    weeks = usable.select("fc_uid", "period_end").distinct()
+    titles = latest_row_per_title(catalog, ["tmdb_id"]).withColumn("tmdb_id", F.nullif("tmdb_id", F.lit(0))) \
+        .join(premiere_per_title(catalog), "fc_uid", "left")
+    usable = versions.filter("replaced is null and views >= 0")
     week = ["fc_uid", "period_end"]
-    features = past_views(reports, weeks) \
-        .join(known_popularity(items, weeks.join(ids, "fc_uid", "left")), week) \
-        .join(premiere_per_title(catalog), "fc_uid", "left") \
+    weeks = past_views(versions, usable.select(week)).join(titles, "fc_uid", "left") \
         .filter("premiere is null or period_end >= premiere")
-    rows = split_hot_join(usable, features, week, "inner").select(
+    rows = split_hot_join(usable, known_popularity(items, weeks), week, "inner", rows="rows").select(
         "line_id", "fc_uid", norm("country").alias("country"), norm("platform").alias("platform"), "period_end",
         F.col("views").alias("label"), F.date_diff("period_end", "premiere").alias("days_since_premiere"), "past_views", "popularity")
     r, s = rows.alias("r"), bounded_broadcast(spans).alias("s")

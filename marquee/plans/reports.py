@@ -49,10 +49,12 @@ def publish_view_totals(spark: SparkSession, base: str, store: str | None = None
 def view_training_table(spark: SparkSession, base: str) -> DataFrame:
     """Every usable weekly view figure with what was known of its title before the week began,
     written as a training table."""
-    reports = read_table(spark, base, "view_reports")
     catalog = read_table(spark, base, "title_master", ["fc_uid", "row_pos", "tmdb_id", "premiere_date"])
+    # Stored by column, so that each later step reads only what it needs.
+    folder = run_folder(spark, "figure_versions")
+    rp.figure_versions(read_table(spark, base, "view_reports")).write.option("compression", "zstd").parquet(folder)
     items = materialize(dated_popularity(fx.tmdb_items(landed.batches(read_table(spark, base, "landed_files")))))
     spans = av.availability_spans(read_table(spark, base, "availability_history"))
     target = run_folder(spark, "view_training")
-    rp.training_rows(reports, _current(reports), catalog, spans, items).write.mode("errorifexists").parquet(target)
+    rp.training_rows(spark.read.parquet(folder), catalog, spans, items).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

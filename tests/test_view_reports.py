@@ -63,3 +63,11 @@ def test_a_figure_reported_again_and_again_is_folded_first(spark):
         F.col("id").alias("views"), F.expr("timestamp_ntz'2026-01-05 00:00:00' + make_dt_interval(cast(id % 3 as int))").alias("landed_at"))
     assert rp.daily_versions(many, ["platform", "period_end", "views"]).count() == 3
     assert [(r.age_days, r.known_views) for r in rp.completeness(many).orderBy("age_days").collect()] == [(1, 4998), (2, 4999), (3, 4997)]
+
+
+def test_reports_are_moved_once_to_find_every_version(spark):
+    reports = _reports(spark, [(1, 1, 4, 100, 6), (2, 1, 4, 70, 12), (3, 1, 4, 60, 12), (4, 3, 11, 5, 11)])
+    versions = rp.figure_versions(reports)
+    assert [(r.line_id, r.day.day, r.views, r.replaced and r.replaced.day) for r in versions.orderBy("line_id", "day").collect()] \
+        == [(1, 6, 100, 12), (1, 12, 60, None), (3, 11, 5, None)]
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
