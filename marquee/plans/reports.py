@@ -9,7 +9,7 @@ from marquee.operators import availability as av
 from marquee.operators import feeds as fx
 from marquee.operators import reports as rp
 from marquee.operators.signals import dated_popularity
-from marquee.session import materialize, read_table, run_folder
+from marquee.session import materialize, read_table, run_folder, write_once
 from marquee.sources import landed, sinks
 from marquee.streaming.corrections import fold
 
@@ -50,11 +50,9 @@ def view_training_table(spark: SparkSession, base: str) -> DataFrame:
     """Every usable weekly view figure with what was known of its title before the week began,
     written as a training table."""
     catalog = read_table(spark, base, "title_master", ["fc_uid", "row_pos", "tmdb_id", "premiere_date"])
-    # Stored by column, so that each later step reads only what it needs.
-    folder = run_folder(spark, "figure_versions")
-    rp.figure_versions(read_table(spark, base, "view_reports")).write.option("compression", "zstd").parquet(folder)
+    versions = write_once(rp.figure_versions(read_table(spark, base, "view_reports")), "figure_versions")
     items = materialize(dated_popularity(fx.tmdb_items(landed.batches(read_table(spark, base, "landed_files")))))
     spans = av.availability_spans(read_table(spark, base, "availability_history"))
     target = run_folder(spark, "view_training")
-    rp.training_rows(spark.read.parquet(folder), catalog, spans, items).write.mode("errorifexists").parquet(target)
+    rp.training_rows(versions, catalog, spans, items).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

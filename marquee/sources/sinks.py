@@ -10,26 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import name_stamp
-from marquee.session import path_exists
+from marquee.session import path_exists, write_once
 
 
 def land_envelopes(batches: DataFrame, target: str) -> DataFrame:
     """Write each batch as one JSON line partitioned by lower-cased source and run stamp.
 
     The run stamp is the yyyyMMdd_HHmmss part of the file name. A source with no batches
-    writes no partition. Returns (source, run_stamp, batches) of what was written, read back
-    from the landed lines.
+    writes no partition. Returns (source, run_stamp, batches) of what was written.
+
+    The lines are parsed once, and both the partitions and their counts come from them: there are
+    about as many partitions as landed files, and listing them all takes about as long as writing them.
     """
-    lines = batches.select(
+    # An empty source shares the partition of missing ones.
+    lines = write_once(batches.select(
         F.to_json(F.col("element")).alias("value"),
-        F.lower(F.col("source")).alias("source"),
+        F.nullif(F.lower(F.col("source")), F.lit("")).alias("source"),
         name_stamp(F.col("file_name")).alias("run_stamp"),
-    ).hint("rebalance", "source", "run_stamp")
-    lines.write.mode("errorifexists").partitionBy("source", "run_stamp").text(target)
-    landed = lines.sparkSession.read.text(target)
-    if "source" not in landed.columns:  # nothing landed, so there are no partitions
-        landed = landed.withColumns({"source": F.lit(""), "run_stamp": F.lit("")})
-    return landed.groupBy("source", F.col("run_stamp").cast("string").alias("run_stamp")).agg(F.count("*").alias("batches"))
+    ), "envelope_lines")
+    lines.hint("rebalance", "source", "run_stamp").write.mode("errorifexists").partitionBy("source", "run_stamp").text(target)
+    return lines.groupBy("source", "run_stamp").agg(F.count("*").alias("batches"))
 
 
 def export_table(df: DataFrame, target: str, formats: list[str], slim_drop: list[str] | None = None) -> dict:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import landing, merging, release, stores, views
 from marquee.session import read_table, shared_root
-from marquee.sources import sinks
+from marquee.sources import landed, sinks
 from marquee.sources.catalog import SchemaGrowthError, publish_snapshot
 from tests.oracle import spark_rows
 
@@ -85,6 +85,14 @@ def test_envelopes_round_trip(spark, small_dir):
     assert all(k[0] == k[0].lower() for k in out)
 
 
+def test_envelopes_are_counted_without_listing_their_partitions(spark, small_dir, tmp_path):
+    target = str(tmp_path / "envelopes")
+    counted = sinks.land_envelopes(landed.batches(read_table(spark, small_dir, "landed_files")), target)
+    assert not [f for f in counted.inputFiles() if target in f]
+    written = spark.read.text(target).groupBy("source", "run_stamp").count()
+    assert spark_rows(counted) == spark_rows(written.select("source", "run_stamp", written["count"].alias("batches")))
+
+
 def test_exports_write_nothing_when_empty(spark, tmp_path):
     empty = spark.createDataFrame([], "a int")
     assert sinks.export_table(empty, str(tmp_path / "x"), ["parquet", "csv"]) == {}
