@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
-from marquee.llm.tables import stored, text_of, with_ids
+from marquee.llm.tables import in_turn, stored, text_of, with_ids
 from marquee.session import read_table
 
 WORDS, THRESHOLD = 5, 0.8
@@ -98,7 +98,7 @@ def signatures(hashes: np.ndarray, counts: np.ndarray, texts: np.ndarray, n_text
 
 def _sign(batches):
     """Digest of the shingles and signature of every text; both are null without a word."""
-    for batch in batches:
+    for batch in in_turn(batches):
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
             bags = [shingles(t.as_py()) for t in part.column(2)]
@@ -117,7 +117,7 @@ def _sign(batches):
 
 def _bags(batches):
     """Shingles and counts of every text as packed numbers."""
-    for batch in batches:
+    for batch in in_turn(batches):
         bags = [shingles(t.as_py()) for t in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array([b[k].tobytes() for b in bags], pa.binary()) for k in (0, 1))],

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.byte_pairs import PATTERN
-from marquee.llm.tables import stored, text_of
+from marquee.llm.tables import in_turn, stored, text_of
 from marquee.session import read_table
 
 # Strings that stand for one token wherever they occur in a text.
@@ -69,7 +69,7 @@ def cut_documents(df: DataFrame, rank_path: str, capacity: int, end_id: int,
 
     def cut(batches):
         encodings = _encodings(ranks)
-        for batch in batches:
+        for batch in in_turn(batches):
             rows: list[tuple] = []
             for k, text in enumerate(batch.column(1)):
                 ids = np.append(token_ids(*encodings, text.as_py()), end_id).astype("<u4")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import stored, text_of
+from marquee.llm.tables import in_turn, stored, text_of
 from marquee.session import path_exists, read_table, run_folder
 
 
@@ -63,7 +63,7 @@ def scan_secrets(df: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches):
-        for batch in batches:
+        for batch in in_turn(batches):
             spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t.as_py(), rules)] for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kinds)], names=["blob", "spans"])
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pyarrow as pa
+
 import corpus_pipeline
+from marquee.llm import near_texts
 from marquee.session import read_table
 
 
@@ -40,3 +45,12 @@ def test_all_stages_in_turn(spark, small_dir):
     pieces = corpus_pipeline.pack(spark, docs, small_dir)
     assert pieces.select("doc_id").distinct().count() == docs.count()
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
+
+
+def test_workers_give_memory_back_between_batches(monkeypatch):
+    released = []
+    pool = SimpleNamespace(release_unused=lambda: released.append(True))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["one two three four five six"])], names=["id", "text"])
+    assert len(list(near_texts._bags([batch, batch]))) == 2
+    assert len(released) == 2
