@@ -147,8 +147,8 @@ def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 
 
 def _links_between_classes(table: pa.Table) -> pa.Table:
-    """Links that connect the classes of one cell: enough to join them, not all there are."""
-    ids, classes = (table.column(c).to_numpy() for c in ("id", "component_id"))
+    """Pairs of linked classes of one cell: enough to join them, not all there are."""
+    classes = table.column("component_id").to_numpy()
     hashes, counts = _unpacked(table.column("hashes"), U), _unpacked(table.column("counts"), np.int64)
     starts = np.cumsum([0, *map(len, hashes)])
     _, at = np.unique(np.concatenate(hashes), return_inverse=True)
@@ -165,7 +165,7 @@ def _links_between_classes(table: pa.Table) -> pa.Table:
         mine[at[span]] = 0
         near = np.flatnonzero((both >= THRESHOLD * (totals + totals[k] - both)) & (head[number] != head[number[k]]))
         for other in near[np.unique(head[number[near]], return_index=True)[1]]:
-            found.append((ids[k], ids[other]))
+            found.append((names[number[k]], names[number[other]]))
             head[head == head[number[other]]] = head[number[k]]
     a, b = zip(*found) if found else ((), ())
     return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -210,18 +210,18 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     leads = ranked.groupBy("band", "key").agg(lead).select("band", "key", (-F.col("lead")["col2"]).alias("lead"))
     pairs = buckets.join(leads, ["band", "key"]).where("id != lead").select(
         F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
-    links = _verified(pairs, bags)
 
     # Buckets of two are settled; others may hold links between texts their lead does not reach.
-    joined = components(links, "a", "b").withColumnRenamed("node", "id")
+    joined = components(_verified(pairs, bags), "a", "b").withColumnRenamed("node", "id")
     open_rows = buckets.where("size > 2").join(joined, "id", "left").withColumn(
         "component_id", F.coalesce("component_id", "id"))
     apart = open_rows.groupBy("band", "key").agg(
         F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x != y").select("band", "key")
+    open_rows = stored(open_rows.join(apart, ["band", "key"]), "open_buckets")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
     cells = (
-        open_rows.join(apart, ["band", "key"]).withColumn("mine", mine)
+        open_rows.withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("band", "key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "id", "component_id"))
     cell = ["band", "key", "i", "j"]
@@ -229,10 +229,11 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     mixed = cells.groupBy(cell).agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x != y")
     more = cells.join(mixed.select(cell), cell, "left_semi").join(bags, "id").groupBy(cell).applyInArrow(
         _links_between_classes, "a long, b long")
-    links = links.union(stored(more, "joining_links"))
+    merged = components(more, "a", "b").toDF("component_id", "merged_id")
 
-    groups = components(links, "a", "b").withColumnRenamed("node", "rep")
-    grouped = classes.join(groups, "rep", "left").withColumn("component_id", F.coalesce("component_id", "rep"))
+    grouped = classes.join(joined.withColumnRenamed("id", "rep"), "rep", "left").withColumn(
+        "component_id", F.coalesce("component_id", "rep"))
+    grouped = grouped.join(merged, "component_id", "left").withColumn("component_id", F.coalesce("merged_id", "component_id"))
     lowest = grouped.groupBy("component_id").agg(F.min("low").alias("group_id"))
     group_of = grouped.join(lowest, "component_id").select("content", "group_id", F.lit(True).alias("grouped"))
     group = F.when(F.col("grouped"), F.col("group_id")).otherwise(F.col("doc_id"))

@@ -42,6 +42,18 @@ def test_components_match_union_find(spark):
     assert len(got) == len(linked)
 
 
+def test_components_that_are_stars_are_only_checked(spark):
+    links = spark.createDataFrame([(k, k % 5) for k in range(5, 300)], "a long, b long")
+    context = spark.sparkContext
+    context.setJobGroup("stars", "links that lead to the smallest node already")
+    try:
+        found = components.components(links, "a", "b")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("stars")) < 8
+    assert {r.node: r.component_id for r in found.collect()} == {k: k % 5 for k in range(300)}
+
+
 def test_exact_copies(spark, small_dir, monkeypatch):
     monkeypatch.setattr(exact_texts, "BUCKET_BYTES", 20_000)  # so that buckets are partitioned again
     stored = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
@@ -92,6 +104,14 @@ def test_near_copies_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.group_id) for r in got)
 
 
+def test_near_copies_in_a_chain(spark):
+    """Made-up texts, each with four other words than the one before: only neighbours are alike."""
+    words = [f"word{k}" for k in range(400)]
+    rows = [" ".join(words[4 * k:4 * k + 100]) for k in range(40)]
+    got = near_texts.near_duplicates(_docs(spark, enumerate(rows))).collect()
+    assert {r.doc_id: r.group_id for r in got} == {k: 0 for k in range(40)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a = {k: 1 + k % 7 for k in range(400)}
     b = {k: 1 + (k * 3) % 7 for k in range(100, 450)}
